@@ -105,3 +105,24 @@ def to_decimal(c: Column, precision: int, scale: int) -> Column:
 def safe_div(a: Column, b: Column) -> Column:
     """a / b as a DOUBLE, NULL when b is 0 or NULL."""
     return F.try_divide(a.cast("double"), b.cast("double"))
+
+
+def int_div(a: Column, b: Column) -> Column:
+    """Floor division of non-negative integers, exact (no floating rounding)."""
+    return ((a - F.pmod(a, b)) / b).cast("long")
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean of non-NULL values as a DECIMAL, independent of summation order.
+
+    Use where the mean is rounded afterwards: a floating sum can land on
+    either side of a rounding tie depending on how rows were partitioned.
+    """
+    x = col(c).try_cast("decimal(38,10)")
+    return F.sum(x) / F.count(x)
+
+
+def hundredths_half_up(numerator: Column, denominator: Column) -> Column:
+    """round(numerator / denominator, 2) in hundredths, half up, for
+    non-negative integers: an exact LONG such as 167 for 5 / 3."""
+    return int_div(numerator * 200 + denominator, denominator * 2)
