@@ -22,6 +22,7 @@ from arenalytics.functions.columns import (
     to_decimal,
     utc_date,
 )
+from arenalytics.operators.joins import attach_scalar
 from arenalytics.operators.ranks import add_ranks
 from arenalytics.schemas import PLAYER_COLUMNS
 
@@ -33,17 +34,6 @@ def with_player_metrics(players: DataFrame) -> DataFrame:
     return players.withColumns({"kda": filled_kda(), "wr": filled_win_rate()})
 
 
-def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Append the columns of a single-row aggregate to every row.
-
-    The right side is a global aggregate, so it has exactly one row and is
-    broadcast; the join key is a constant.
-    """
-    return df.withColumn("_scalar_key", F.lit(1)).join(
-        F.broadcast(one_row.withColumn("_scalar_key", F.lit(1))), "_scalar_key"
-    ).drop("_scalar_key")
-
-
 def player_kda_metrics(players: DataFrame) -> DataFrame:
     p = with_player_metrics(players).where(F.col("total_games") > 0)
     return p.select(
@@ -317,3 +307,17 @@ def serving_players(players: DataFrame, games: DataFrame) -> DataFrame:
         to_decimal(F.col("_avg_cs"), 10, 2).alias("avg_cs"),
         F.floor("_avg_gold").cast("int").alias("avg_gold"),
     )
+
+
+def explode_rosters(games: DataFrame, matches: DataFrame) -> DataFrame:
+    """One row per box score whose match exists: side, own and opposing
+    team name and the win flag (NULL when the result is unknown)."""
+    m = matches.select("match_id", "team_1_name", "team_2_name")
+    side1 = F.col("side") == 1
+    return games.join(m, "match_id").select(
+        "player_id", "match_id", "side",
+        F.when(side1, F.col("team_1_name")).otherwise(F.col("team_2_name")).alias("team_name"),
+        F.when(side1, F.col("team_2_name")).otherwise(F.col("team_1_name")).alias("opponent_name"),
+        (F.col("team_result") == WIN).alias("won"),
+        "champion_played", "kills", "deaths", "assists",
+    )

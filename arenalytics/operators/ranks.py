@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arenalytics.operators.joins import null_safe_join
+
 Order = Sequence[tuple[str, bool]]  # (column, ascending)
 
 
@@ -28,17 +30,6 @@ def _sort_exprs(order: Order) -> list[Column]:
     return [F.col(c).asc_nulls_first() if asc else F.col(c).desc_nulls_last() for c, asc in order]
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL; keeps left's key columns."""
-    extra = [c for c in right.columns if c not in keys]
-    renamed = right.select(*[F.col(k).alias(f"_jk{i}") for i, k in enumerate(keys)], *extra)
-    cond = None
-    for i, k in enumerate(keys):
-        c = F.col(k).eqNullSafe(F.col(f"_jk{i}"))
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, how).drop(*[f"_jk{i}" for i in range(len(keys))])
-
-
 def exclusive_prefix_sums(
     df: DataFrame,
     order: Order,

@@ -107,3 +107,9 @@ def daily_performance_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def champion_pick_rates(spark: SparkSession, root: str) -> DataFrame:
     return ops.champion_pick_rates(latest_game_rows(spark, root))
+
+
+def explode_rosters(spark: SparkSession, root: str) -> DataFrame:
+    from arenalytics.plans.matches import latest_match_rows
+
+    return ops.explode_rosters(latest_game_rows(spark, root), latest_match_rows(spark, root))

@@ -1,4 +1,5 @@
 import os
+import time
 
 import pytest
 
@@ -6,6 +7,11 @@ from arenalytics.session import build_session
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
+# Timestamps collected from Spark are naive datetimes in the process time
+# zone; pin it so they compare as UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark():
