@@ -349,3 +349,51 @@ def serving_team_performance(matches: DataFrame) -> DataFrame:
         to_decimal(F.col("w") * 100.0 / F.col("n"), 5, 2).alias("win_rate"),
         F.floor("d").cast("int").alias("avg_match_duration"),
     )
+
+
+def serving_team_rankings(matches: DataFrame, games: DataFrame) -> DataFrame:
+    """Ranked team table for serving, with combat totals from box scores.
+
+    Records come from finished matches grouped by exact team name; the rank
+    orders by the two-decimal win rate, then wins.  Combat totals join each
+    box score to its match (side 1 to team 1's name, side 2 to team 2's)
+    and are 0 for teams without box scores.
+    """
+    rows = team_match_rows(matches).where(F.col("team_name").isNotNull())
+    record = rows.groupBy("team_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("wins").alias("w"), F.sum("losses").alias("l")
+    ).select(
+        "team_name",
+        F.col("n").cast("int").alias("total_matches"),
+        F.col("w").cast("int").alias("wins"),
+        F.col("l").cast("int").alias("losses"),
+        to_decimal(F.col("w") * 100.0 / F.col("n"), 5, 2).alias("win_rate"),
+    )
+    ranked = add_ranks(record, [("win_rate", False), ("wins", False)], rank_col="rank")
+    sides = matches.select("match_id", "team_1_name", "team_2_name")
+    combat = (
+        games.join(sides, "match_id")
+        .select(
+            F.when(F.col("side") == 1, F.col("team_1_name")).when(F.col("side") == 2, F.col("team_2_name")).alias(
+                "team_name"
+            ),
+            "kills", "deaths", "assists",
+        )
+        .where(F.col("team_name").isNotNull())
+        .groupBy("team_name")
+        .agg(F.sum("kills").alias("k"), F.sum("deaths").alias("d"), F.sum("assists").alias("a"))
+    )
+    out = ranked.join(combat, "team_name", "left").select(
+        "team_name", "rank", "total_matches", "wins", "losses", "win_rate",
+        F.coalesce(F.col("k"), F.lit(0)).alias("k"),
+        F.coalesce(F.col("d"), F.lit(0)).alias("d"),
+        F.coalesce(F.col("a"), F.lit(0)).alias("a"),
+    )
+    kda = (F.col("k") + F.col("a")).cast("double") / F.greatest(F.col("d"), F.lit(1)).cast("double")
+    return out.select(
+        "team_name", "rank", "total_matches", "wins", "losses", "win_rate",
+        to_decimal(kda, 8, 2).alias("avg_kda"),
+        F.col("k").cast("int").alias("total_kills"),
+        F.col("d").cast("int").alias("total_deaths"),
+        F.col("a").cast("int").alias("total_assists"),
+    )

@@ -24,10 +24,16 @@ NOT_AVAILABLE = "N/A"
 VENDOR_FIELDS = [(f.name, f.dataType) for f in VENDOR_SCHEMA.fields]
 
 
+def staged_payloads(vendor_messages: DataFrame) -> DataFrame:
+    """Vendor messages with the whole-payload parse staged (see
+    ``functions.messages.stage_parse``)."""
+    return stage_parse(vendor_messages, "value", VENDOR_FIELDS)
+
+
 def payloads(messages: DataFrame) -> DataFrame:
     """Vendor-topic messages whose value is a JSON object, with the parsed
     payload in ``p`` and the value text in ``value_text``."""
-    staged = stage_parse(on_topic(messages, VENDOR_TOPIC), "value", VENDOR_FIELDS).where("_is_object")
+    staged = staged_payloads(on_topic(messages, VENDOR_TOPIC)).where("_is_object")
     return finish_parse(staged, "value", VENDOR_FIELDS, out="p").drop("_is_object").withColumn(
         "value_text", raw_text("value")
     )
