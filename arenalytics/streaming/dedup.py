@@ -2,37 +2,108 @@
 
 Two messages are copies when their ``match_id`` and ``ingestion_timestamp``
 are equal: a broker redelivery, not a new version of the match.  Real
-updates carry a new ingestion time and all survive.  The state holds each
-copy group for one hour of broker time past its first arrival (the
-watermark), so it stays bounded however long the stream runs; a copy that
-arrives later than that is let through.
+updates carry a new ingestion time and all survive.
+
+Per copy group the stream keeps the first arrival: the copy with the
+smallest broker timestamp (then partition, offset) in the micro-batch that
+first sees the group.  (``dropDuplicatesWithinWatermark`` would keep
+whichever copy the batch happens to meet first.)
+
+The operator is a keyed stateful ``applyInPandasWithState``.  Its key is a
+hash bucket of the copy key, not the copy key itself, so each micro-batch
+makes one vectorised pandas call per bucket instead of one call per message
+group.  A bucket's state lists the copy keys it has emitted with their
+first-arrival times; entries older than the watermark (one hour behind the
+newest broker time) are pruned whenever the bucket is touched, and an
+event-time timeout touches idle buckets.  State is thus bounded by one
+hour of distinct messages, spread over the buckets; a copy arriving after
+its group was pruned is let through.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from arenalytics.functions.messages import raw_text
 from arenalytics.operators import decode
 from arenalytics.streaming.ingest import Trigger, _append
 
 COPY_WINDOW = "1 hour"
+DEFAULT_BUCKETS = 256
+OUTPUT_COLUMNS = ["match_id", "ingestion_timestamp", "timestamp", "partition", "offset", "value"]
+OUTPUT_SCHEMA = (
+    "match_id string, ingestion_timestamp bigint, timestamp timestamp, partition int, offset bigint, value string"
+)
+STATE_SCHEMA = "match_ids array<string>, ingestion_timestamps array<bigint>, first_ms array<bigint>"
 
 
-def redelivery_free(messages: DataFrame, window: str = COPY_WINDOW) -> DataFrame:
-    """Match-topic JSON objects with redeliveries removed (first arrival kept)."""
+def first_arrival_function():
+    """The per-bucket function of the operator.
+
+    Built as a closure so that it is shipped to the Python workers by value:
+    executors need pandas, not this package.
+    """
+
+    def key_of(match_id, ingestion) -> tuple:
+        return (None if pd.isna(match_id) else match_id, None if pd.isna(ingestion) else int(ingestion))
+
+    def first_arrival(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        watermark = state.getCurrentWatermarkMs()
+        seen: dict[tuple, int] = {}
+        if state.exists:
+            ids, ings, firsts = state.get
+            seen = {key_of(m, i): f for m, i, f in zip(ids, ings, firsts) if f >= watermark}
+        frames = [] if state.hasTimedOut else [b for b in batches if not b.empty]
+        if frames:
+            rows = pd.concat(frames, ignore_index=True)
+            rows = rows.sort_values(["timestamp", "partition", "offset"], kind="stable")
+            keys = [key_of(m, i) for m, i in zip(rows["match_id"], rows["ingestion_timestamp"])]
+            rows["_key"] = keys
+            firsts = rows.drop_duplicates("_key", keep="first")
+            new = firsts[[k not in seen for k in firsts["_key"]]]
+            stamp_ms = new["timestamp"].astype("int64") // 1_000 if not new.empty else []
+            for k, ms in zip(new["_key"], stamp_ms):
+                seen[k] = int(ms)
+            if not new.empty:
+                yield new[OUTPUT_COLUMNS]
+        if not seen:
+            state.remove()
+            return
+        items = list(seen.items())
+        state.update(([k[0] for k, _ in items], [k[1] for k, _ in items], [f for _, f in items]))
+        state.setTimeoutTimestamp(max(min(f for _, f in items), watermark + 1))
+
+    return first_arrival
+
+
+def message_keys(messages: DataFrame) -> DataFrame:
+    """Match-topic JSON objects as (match_id, ingestion_timestamp, broker
+    position, value text)."""
     staged = decode.with_record(decode.on_topic(messages, decode.MATCH_TOPIC), decode.MATCH_FIELDS)
-    rows = staged.where("_is_object").select(
+    return staged.where("_is_object").select(
         F.col("_record.match_id").alias("match_id"),
         F.col("_record.ingestion_timestamp").alias("ingestion_timestamp"),
         "timestamp", "partition", "offset",
         raw_text("value").alias("value"),
     )
-    return rows.withWatermark("timestamp", window).dropDuplicatesWithinWatermark(["match_id", "ingestion_timestamp"])
 
 
-def start_stream_dedup(messages: DataFrame, out: str, trigger: Trigger = Trigger()) -> StreamingQuery:
-    return _append(redelivery_free(messages), f"{out}/deduplicated", f"{out}/_checkpoints/stream_dedup",
-                   "stream_dedup", trigger)
+def redelivery_free(messages: DataFrame, window: str = COPY_WINDOW, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Match-topic JSON objects with redeliveries removed (first arrival kept)."""
+    bucket = F.pmod(F.xxhash64("match_id", "ingestion_timestamp"), F.lit(buckets))
+    rows = message_keys(messages).withColumn("_bucket", bucket).withWatermark("timestamp", window)
+    return rows.groupBy("_bucket").applyInPandasWithState(
+        first_arrival_function(), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+def start_stream_dedup(messages: DataFrame, out: str, trigger: Trigger = Trigger(),
+                       buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+    return _append(redelivery_free(messages, buckets=buckets), f"{out}/deduplicated",
+                   f"{out}/_checkpoints/stream_dedup", "stream_dedup", trigger)
