@@ -74,10 +74,18 @@ def filled_kda(kda_ratio="kda_ratio", avg_kills="avg_kills", avg_assists="avg_as
     return F.coalesce(col(kda_ratio), computed)
 
 
-def filled_win_rate(win_rate="win_rate", total_wins="total_wins", total_games="total_games") -> Column:
-    """Supplied win rate (taken as given), else wins / games in percent, 2 places."""
-    games = col(total_games)
-    computed = F.when(games > 0, F.round(col(total_wins) / games * 100, 2))
+def filled_win_rate(win_rate="win_rate", total_wins="total_wins", total_games="total_games",
+                    scale_first: bool = False) -> Column:
+    """Supplied win rate (taken as given), else wins / games in percent,
+    rounded half up to 2 places.
+
+    Ingest computes ``wins / games * 100``; the analytics views compute
+    ``wins * 100 / games`` (``scale_first``).  In floating point the two can
+    land on different sides of a rounding tie, so each keeps its own order.
+    """
+    games, wins = col(total_games), col(total_wins)
+    ratio = wins * 100 / games if scale_first else wins / games * 100
+    computed = F.when(games > 0, F.round(ratio, 2))
     return F.coalesce(col(win_rate), computed)
 
 

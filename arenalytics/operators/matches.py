@@ -397,3 +397,36 @@ def serving_team_rankings(matches: DataFrame, games: DataFrame) -> DataFrame:
         F.col("d").cast("int").alias("total_deaths"),
         F.col("a").cast("int").alias("total_assists"),
     )
+
+
+def team_head_to_head(matches: DataFrame) -> DataFrame:
+    """Win-loss record of each team against each opponent it met.
+
+    Every finished match yields one row per side with the other side as
+    opponent, so the work is linear in matches; only pairs that actually
+    played appear.
+    """
+    def side(n: int, other: int) -> F.Column:
+        return F.struct(
+            F.col(f"team_{n}_name").alias("team_name"),
+            F.col(f"team_{other}_name").alias("opponent_name"),
+        )
+
+    rows = matches.where(is_finished()).select("winner_name", F.inline(F.array(side(1, 2), side(2, 1))))
+    wins = F.coalesce((F.col("winner_name") == F.col("team_name")).cast("int"), F.lit(0))
+    return rows.groupBy("team_name", "opponent_name").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum(wins).cast("long").alias("wins"),
+        F.sum(F.lit(1) - wins).cast("long").alias("losses"),
+    )
+
+
+def patch_statistics(matches: DataFrame) -> DataFrame:
+    """Finished matches per game patch with mean duration and mean total
+    kills (a match's kills are NULL when either side's are)."""
+    kills = F.col("team_1_kills") + F.col("team_2_kills")
+    return matches.where(is_finished()).groupBy("patch").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.avg("match_duration").alias("avg_duration"),
+        F.avg(kills).alias("avg_kills"),
+    )

@@ -31,7 +31,7 @@ WIN = "win"
 
 def with_player_metrics(players: DataFrame) -> DataFrame:
     """Add ``kda`` and ``wr`` (filled KDA and win rate)."""
-    return players.withColumns({"kda": filled_kda(), "wr": filled_win_rate()})
+    return players.withColumns({"kda": filled_kda(), "wr": filled_win_rate(scale_first=True)})
 
 
 def player_kda_metrics(players: DataFrame) -> DataFrame:
@@ -321,3 +321,15 @@ def explode_rosters(games: DataFrame, matches: DataFrame) -> DataFrame:
         (F.col("team_result") == WIN).alias("won"),
         "champion_played", "kills", "deaths", "assists",
     )
+
+
+def champion_win_rates(games: DataFrame, min_games: int = 1) -> DataFrame:
+    """Games, wins and win rate per champion from box scores, for champions
+    with at least ``min_games`` games (a NULL result is not a win)."""
+    return (
+        games.where(F.col("champion_played").isNotNull())
+        .groupBy(F.col("champion_played").alias("champion"))
+        .agg(F.count(F.lit(1)).alias("games"), F.count_if(F.col("team_result") == WIN).alias("wins"))
+        .where(F.col("games") >= min_games)
+        .withColumn("win_rate", (F.col("wins") * 100.0 / F.col("games")).cast("double"))
+    )

@@ -113,3 +113,11 @@ def team_rankings(spark: SparkSession, root: str) -> DataFrame:
 
 def tournament_running_totals(spark: SparkSession, root: str) -> DataFrame:
     return ops.tournament_running_totals(latest_match_rows(spark, root))
+
+
+def team_head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    return ops.team_head_to_head(latest_match_rows(spark, root))
+
+
+def patch_statistics(spark: SparkSession, root: str) -> DataFrame:
+    return ops.patch_statistics(latest_match_rows(spark, root))

@@ -113,3 +113,7 @@ def explode_rosters(spark: SparkSession, root: str) -> DataFrame:
     from arenalytics.plans.matches import latest_match_rows
 
     return ops.explode_rosters(latest_game_rows(spark, root), latest_match_rows(spark, root))
+
+
+def champion_win_rates(spark: SparkSession, root: str, min_games: int = 1) -> DataFrame:
+    return ops.champion_win_rates(latest_game_rows(spark, root), min_games)

@@ -10,7 +10,7 @@ p AS (
       WHEN avg_deaths > 0 THEN CAST(round(CAST(CAST((avg_kills + avg_assists) / avg_deaths AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE)
       WHEN avg_deaths = 0 THEN 99.99 END) AS kda,
     coalesce(win_rate, CASE
-      WHEN total_games > 0 THEN CAST(round(CAST(CAST(total_wins / total_games * 100 AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) END) AS wr
+      WHEN total_games > 0 THEN CAST(round(CAST(CAST(total_wins * 100 / total_games AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) END) AS wr
   FROM players
 )
 SELECT count(*) AS total_players, count(*) FILTER (WHERE active) AS active_players,

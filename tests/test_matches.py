@@ -9,7 +9,7 @@ MATCH_JOBS = [
     "team_match_rows", "team_performance", "tournament_stats", "daily_match_volume", "daily_matches",
     "kill_statistics", "gold_efficiency", "match_summary", "distinct_teams", "metric_time_series",
     "gold_difference_trend", "filter_matches", "serving_matches", "serving_team_performance",
-    "team_rankings", "tournament_running_totals",
+    "team_rankings", "tournament_running_totals", "team_head_to_head", "patch_statistics",
 ]
 
 
