@@ -10,6 +10,9 @@ one task.  The helpers here compute the same numbers with distributed steps:
    one row per range partition and group);
 3. join the result back on the ordering value.
 
+The input is read twice (counts, then the join back), so it is first
+checkpointed to the shared folder: the lineage above it runs once.
+
 ``rank = rows strictly ahead + 1`` and ``dense_rank = distinct values ahead
 + 1``, which are exactly SQL's RANK and DENSE_RANK.
 """
@@ -22,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenalytics.operators.joins import null_safe_join
+from arenalytics.session import materialize
 
 Order = Sequence[tuple[str, bool]]  # (column, ascending)
 
@@ -88,6 +92,7 @@ def add_ranks(
     ranks.  Ordering columns should be non-NULL; groups may hold NULL, which
     forms its own group.
     """
+    df = materialize(df)
     keys = list(groups) + [c for c, _ in order]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
     pref = exclusive_prefix_sums(counts, order, ["_n", "_one"], groups)
@@ -104,7 +109,7 @@ def add_ranks(
 
 def add_row_numbers(df: DataFrame, order: Order, row_col: str = "row_number", count_col: str | None = None) -> DataFrame:
     """Add a global ROW_NUMBER over ``order``, which must be unique per row."""
-    pref = exclusive_prefix_sums(df.withColumn("_one", F.lit(1)), order, ["_one"])
+    pref = exclusive_prefix_sums(materialize(df).withColumn("_one", F.lit(1)), order, ["_one"])
     cols = [c for c in df.columns] + [(F.col("_before__one") + 1).alias(row_col)]
     if count_col:
         cols.append(F.col("_total__one").alias(count_col))

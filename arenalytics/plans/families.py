@@ -14,9 +14,11 @@ those files instead of from the raw feed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from arenalytics.operators import dedup
 from arenalytics.operators import matches as match_ops
@@ -38,6 +40,9 @@ class Silver:
 
 View = Callable[[Silver], DataFrame]
 
+# Independent view writes submitted at once.
+DEFAULT_CONCURRENCY = 4
+
 MATCH_VIEWS: dict[str, View] = {
     "matches_by_status": lambda s: match_ops.matches_by_status(s.matches),
     "avg_duration_by_status": lambda s: match_ops.avg_duration_by_status(s.matches),
@@ -89,30 +94,41 @@ def write_silver(spark: SparkSession, root: str, out: str, families: list[str])
         "latest_players": lambda: dedup.latest_players(read_table(spark, root, PROFILE_FEED)),
         "latest_games": lambda: dedup.latest_games(read_table(spark, root, PLAYER_GAMES)),
     }
-    needed = set().union(*(NEEDS[f] for f in families))
-    read: dict[str, DataFrame | None] = {}
-    for name, build in builders.items():
-        if name not in needed:
-            read[name] = None
-            continue
-        df = build()
-        path = f"{out}/silver/{name}"
-        write_dataset(df, path)
-        read[name] = read_dataset(spark, path, df.schema)
+    needed = [name for name in builders if name in set().union(*(NEEDS[f] for f in families))]
+
+    def write_one(name: str) -> tuple[str, T.StructType]:
+        df = builders[name]()
+        write_dataset(df, f"{out}/silver/{name}")
+        return name, df.schema
+
+    with ThreadPoolExecutor(max_workers=len(needed)) as pool:
+        written = list(pool.map(write_one, needed))
+    read: dict[str, DataFrame | None] = {name: None for name in builders}
+    for name, schema in written:
+        read[name] = read_dataset(spark, f"{out}/silver/{name}", schema)
         read[name].createOrReplaceTempView(name)
     return Silver(read["latest_matches"], read["latest_players"], read["latest_games"])
 
 
-def run_views(spark: SparkSession, family: str, silver: Silver, out: str) -> list[tuple[str, str, int]]:
-    """Write every view of ``family``; return (family, view, rows written)."""
-    counts = []
-    for name, view in FAMILIES[family].items():
-        path = f"{out}/{family}/{name}"
+def run_views(spark: SparkSession, family: str, silver: Silver, out: str,
+              concurrency: int = DEFAULT_CONCURRENCY) -> list[tuple[str, str, int]]:
+    """Write every view of ``family``; return (family, view, rows written).
+
+    The views are independent jobs over the same silver tables, so up to
+    ``concurrency`` of them are submitted at once and share the executors;
+    each job's own tasks are still spread over the cluster.
+    """
+
+    def write_one(item: tuple[str, View]) -> tuple[str, str, int, T.StructType]:
+        name, view = item
         df = view(silver)
-        rows = write_dataset(df, path)
-        read_dataset(spark, path, df.schema).createOrReplaceTempView(name)
-        counts.append((family, name, rows))
-    return counts
+        return family, name, write_dataset(df, f"{out}/{family}/{name}"), df.schema
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        written = list(pool.map(write_one, FAMILIES[family].items()))
+    for fam, name, _, schema in written:
+        read_dataset(spark, f"{out}/{fam}/{name}", schema).createOrReplaceTempView(name)
+    return [(fam, name, rows) for fam, name, rows, _ in written]
 
 
 def write_reports(spark: SparkSession, family: str, silver: Silver, out: str) -> None:

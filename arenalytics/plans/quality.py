@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -38,13 +39,17 @@ def audit(spark: SparkSession, manifest: list[tuple[str, str, T.StructType]]) ->
     """For each (dataset, path, expected schema): whether Parquet data is
     present, its row count and whether its columns match.  A missing
     dataset is reported, not raised."""
-    results = []
-    for name, path, expected in manifest:
+
+    def check(entry: tuple[str, str, T.StructType]) -> tuple[str, bool, int, bool]:
+        name, path, expected = entry
         try:
             df = spark.read.parquet(path)
-            results.append((name, True, df.count(), _shape(df.schema) == _shape(expected)))
+            return name, True, df.count(), _shape(df.schema) == _shape(expected)
         except AnalysisException:
-            results.append((name, False, 0, False))
+            return name, False, 0, False
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(check, manifest))
     return spark.createDataFrame(results, AUDIT_SCHEMA)
 
 

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -41,6 +41,7 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -60,20 +61,17 @@ def shared_root(spark: SparkSession) -> str:
     the session's checkpoint folder.  A cluster session without it is an
     error: a machine-local folder would not be visible to the executors.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; jobs that write need a folder shared by all executors"
-        )
-    root = tempfile.mkdtemp(prefix="arenalytics-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; jobs that write need a folder shared by all executors"
+            )
+        root = tempfile.mkdtemp(prefix="arenalytics-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
@@ -83,3 +81,16 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where a plan reads the same intermediate result more than once
+    (for example ranking: counts per score, then a join back to the rows).
+    Without it each use would recompute the whole lineage, including the
+    latest-version selection over the raw feed.  The checkpoint is reliable
+    storage, so a lost executor re-reads it instead of recomputing.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
