@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from arenalytics.operators import dedup
 from arenalytics.operators import matches as ops
 from arenalytics.operators.enrich import enrich_matches
+from arenalytics.session import fresh_dir
+from arenalytics.sources.sinks import read_dataset, write_dataset
 from arenalytics.sources.tables import MATCH_FEED, read_table
 
 
@@ -15,8 +17,13 @@ def latest_match_rows(spark: SparkSession, root: str) -> DataFrame:
     return dedup.latest_matches(read_table(spark, root, MATCH_FEED))
 
 
-def latest_matches(spark: SparkSession, root: str) -> DataFrame:
-    return latest_match_rows(spark, root)
+def latest_matches(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the latest version of every match (default: a fresh folder
+    under the shared root) and return the written table."""
+    rows = latest_match_rows(spark, root)
+    target = target or fresh_dir(spark, "latest_matches")
+    write_dataset(rows, target)
+    return read_dataset(spark, target, rows.schema)
 
 
 def scan_matches(spark: SparkSession, root: str) -> DataFrame:

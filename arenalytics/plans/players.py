@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from arenalytics.operators import dedup
 from arenalytics.operators import players as ops
 from arenalytics.operators.enrich import enrich_players
+from arenalytics.plans.matches import latest_match_rows
+from arenalytics.session import fresh_dir
+from arenalytics.sources.sinks import read_dataset, write_dataset
 from arenalytics.sources.tables import PLAYER_GAMES, PROFILE_FEED, read_table
 
 
@@ -20,8 +23,12 @@ def latest_game_rows(spark: SparkSession, root: str) -> DataFrame:
     return dedup.latest_games(read_table(spark, root, PLAYER_GAMES))
 
 
-def latest_players(spark: SparkSession, root: str) -> DataFrame:
-    return latest_player_rows(spark, root)
+def latest_players(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the latest snapshot of every player and return the written table."""
+    rows = latest_player_rows(spark, root)
+    target = target or fresh_dir(spark, "latest_players")
+    write_dataset(rows, target)
+    return read_dataset(spark, target, rows.schema)
 
 
 def enrich_player_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -110,8 +117,6 @@ def champion_pick_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_rosters(spark: SparkSession, root: str) -> DataFrame:
-    from arenalytics.plans.matches import latest_match_rows
-
     return ops.explode_rosters(latest_game_rows(spark, root), latest_match_rows(spark, root))
 
 

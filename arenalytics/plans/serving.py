@@ -36,10 +36,46 @@ from arenalytics.sources.tables import ACCOUNT_LOOKUPS, HANDLE_REQUESTS, MATCH_I
 LOADED_BY = "spark_analytics"
 
 
-def serving_team_rankings(spark: SparkSession, root: str) -> DataFrame:
+def load_table(spark: SparkSession, name: str, rows: DataFrame, target: str | None = None) -> DataFrame:
+    """Replace serving table ``name`` under ``target`` with ``rows`` and
+    return the table as loaded."""
+    target = target or fresh_dir(spark, "serving")
+    write_dataset(rows, f"{target}/{name}")
+    return read_dataset(spark, f"{target}/{name}", rows.schema)
+
+
+def serving_team_rankings_rows(spark: SparkSession, root: str) -> DataFrame:
     return match_ops.serving_team_rankings(latest_match_rows(spark, root), latest_game_rows(spark, root))
 
 
+def serving_matches(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the relational match rows into ``matches_analytics``."""
+    rows = match_ops.serving_matches(latest_match_rows(spark, root))
+    return load_table(spark, "matches_analytics", rows, target)
+
+
+def serving_players(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the relational player rows into ``player_analytics``."""
+    rows = player_ops.serving_players(latest_player_rows(spark, root), latest_game_rows(spark, root))
+    return load_table(spark, "player_analytics", rows, target)
+
+
+def serving_team_rankings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the ranked team table into ``team_rankings``."""
+    return load_table(spark, "team_rankings", serving_team_rankings_rows(spark, root), target)
+
+
+def serving_team_performance(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the team records into ``match_team_performance``."""
+    rows = match_ops.serving_team_performance(latest_match_rows(spark, root))
+    return load_table(spark, "match_team_performance", rows, target)
+
+
+def serving_role_stats(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the per-role figures into ``player_role_stats``."""
+    return load_table(spark, "player_role_stats", player_ops.serving_role_stats(latest_player_rows(spark, root)), target)
+
+
 def serving_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The five relational serving tables, by table name."""
     matches = latest_match_rows(spark, root)

@@ -41,7 +41,6 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -84,13 +83,16 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from there.
+    """Write ``df`` once as Parquet under the shared folder and continue from
+    the written table.
 
     Used where a plan reads the same intermediate result more than once
-    (for example ranking: counts per score, then a join back to the rows).
-    Without it each use would recompute the whole lineage, including the
-    latest-version selection over the raw feed.  The checkpoint is reliable
-    storage, so a lost executor re-reads it instead of recomputing.
+    (ranking: counts per score, then a join back to the rows).  Without it
+    each use would recompute the whole lineage, including the latest-version
+    selection over the raw feed.  (``DataFrame.checkpoint`` would compute
+    its input twice, once to count and once to save.)  The written table is
+    reliable storage, so a lost executor re-reads it instead of recomputing.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,8 +8,11 @@ from arenalytics.session import fresh_dir
 from tests.compare import assert_same_rows
 
 
-@pytest.mark.parametrize("name", ["serving_team_rankings"])
-def test_serving_job_matches_sql(spark, lake, name):
+@pytest.mark.parametrize(
+    "name", ["serving_team_rankings", "serving_matches", "serving_players", "serving_team_performance",
+             "serving_role_stats"],
+)
+def test_loaded_serving_table_matches_sql(spark, lake, name):
     assert_same_rows(getattr(serving, name)(spark, lake), statement(name), lake)
 
 
