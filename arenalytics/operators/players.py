@@ -22,7 +22,7 @@ from arenalytics.functions.columns import (
     to_decimal,
     utc_date,
 )
-from arenalytics.operators.joins import attach_scalar
+from arenalytics.operators.joins import attach_scalar, null_safe_join
 from arenalytics.operators.ranks import add_ranks
 from arenalytics.schemas import PLAYER_COLUMNS
 
@@ -199,10 +199,16 @@ def game_kda(kills="kills", deaths="deaths", assists="assists") -> F.Column:
 
 def game_metrics(games: DataFrame) -> DataFrame:
     """Per box score: KDA, per-minute creep score and gold, and kill
-    participation within the side (may exceed 1)."""
+    participation within the side (may exceed 1).
+
+    Side kill totals are a partial-plus-final aggregate joined back, so a
+    side with very many rows is summed on the map side, and adaptive
+    execution can split its join partition.
+    """
     minutes = F.when(F.col("game_duration") != 0, F.col("game_duration") / 60.0)
-    side_w = Window.partitionBy("match_id", "side")
-    side_kills = F.sum("kills").over(side_w)
+    totals = games.groupBy("match_id", "side").agg(F.sum("kills").alias("_side_kills"))
+    side_kills = F.col("_side_kills")
+    games = null_safe_join(games, totals, ["match_id", "side"], "left")
     return games.select(
         "player_id", "match_id", "side",
         game_kda().alias("kda"),

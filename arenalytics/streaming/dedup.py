@@ -9,7 +9,9 @@ smallest broker timestamp (then partition, offset) in the micro-batch that
 first sees the group.  (``dropDuplicatesWithinWatermark`` would keep
 whichever copy the batch happens to meet first.)
 
-The operator is a keyed stateful ``applyInPandasWithState``.  Its key is a
+Copies are first reduced on the map side (earliest copy per key within each
+input partition), then the operator is a keyed stateful
+``applyInPandasWithState``.  Its key is a
 hash bucket of the copy key, not the copy key itself, so each micro-batch
 makes one vectorised pandas call per bucket instead of one call per message
 group.  A bucket's state lists the copy keys it has emitted with their
@@ -82,6 +84,26 @@ def first_arrival_function():
     return first_arrival
 
 
+def local_first_arrivals_function():
+    """Map-side step: within one input partition keep only the earliest copy
+    of each copy key, so a group with very many copies reaches the stateful
+    shuffle as at most one row per input partition.  A closure, shipped to
+    the workers by value."""
+
+    def local_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if not b.empty]
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
+        rows = rows.sort_values(["timestamp", "partition", "offset"], kind="stable")
+        keys = rows[["match_id", "ingestion_timestamp"]].astype("object").where(
+            rows[["match_id", "ingestion_timestamp"]].notna(), None
+        )
+        yield rows[~keys.duplicated(keep="first")]
+
+    return local_first
+
+
 def message_keys(messages: DataFrame) -> DataFrame:
     """Match-topic JSON objects as (match_id, ingestion_timestamp, broker
     position, value text)."""
@@ -96,8 +118,10 @@ def message_keys(messages: DataFrame) -> DataFrame:
 
 def redelivery_free(messages: DataFrame, window: str = COPY_WINDOW, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Match-topic JSON objects with redeliveries removed (first arrival kept)."""
+    keyed = message_keys(messages)
+    reduced = keyed.mapInPandas(local_first_arrivals_function(), keyed.schema)
     bucket = F.pmod(F.xxhash64("match_id", "ingestion_timestamp"), F.lit(buckets))
-    rows = message_keys(messages).withColumn("_bucket", bucket).withWatermark("timestamp", window)
+    rows = reduced.withColumn("_bucket", bucket).withWatermark("timestamp", window)
     return rows.groupBy("_bucket").applyInPandasWithState(
         first_arrival_function(), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
