@@ -31,7 +31,7 @@ def resolve_handles(handle_requests: DataFrame, account_lookups: DataFrame, defa
     """One row per request with a handle: ``request_id, handle, puuid``
     (NULL when nothing matches)."""
     accounts = latest_accounts(account_lookups)
-    by_riot_id = accounts.groupBy("game_name", "tag_line").agg(F.min("puuid").alias("_by_id"))
+    by_name_tag = accounts.groupBy("game_name", "tag_line").agg(F.min("puuid").alias("_by_id"))
     by_legacy = (
         accounts.where(F.col("legacy_name").isNotNull())
         .groupBy("legacy_name")
@@ -46,7 +46,7 @@ def resolve_handles(handle_requests: DataFrame, account_lookups: DataFrame, defa
         "request_id", "handle", has_tag.alias("_has_tag"), name.alias("_name"), tag.alias("_tag")
     )
     j = req.join(
-        by_riot_id, (F.col("_name") == F.col("game_name")) & (F.col("_tag") == F.col("tag_line")), "left"
+        by_name_tag, (F.col("_name") == F.col("game_name")) & (F.col("_tag") == F.col("tag_line")), "left"
     ).join(by_legacy, (~F.col("_has_tag")) & (F.col("handle") == F.col("legacy_name")), "left")
     puuid = F.when(F.col("_has_tag"), F.col("_by_id")).otherwise(F.coalesce("_by_legacy", "_by_id"))
     return j.select("request_id", "handle", puuid.alias("puuid"))

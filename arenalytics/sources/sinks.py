@@ -1,6 +1,6 @@
 """Writing datasets, exports, document collections and serving tables.
 
-Writers run on the executors (no rows pass through the driver) and report
+Writers run on the executors (no rows pass through the Spark driver) and report
 the number of rows written through an ``Observation`` gathered during the
 same write, so counting costs no second pass over the data.
 """
