@@ -430,3 +430,21 @@ def patch_statistics(matches: DataFrame) -> DataFrame:
         F.avg("match_duration").alias("avg_duration"),
         F.avg(kills).alias("avg_kills"),
     )
+
+
+def tournament_standings(matches: DataFrame) -> DataFrame:
+    """Each team's record within each tournament over finished matches, and
+    its rank there by win rate, then wins (ties share a rank).  Teams are
+    grouped by exact name (NULL names left out); a NULL tournament name is
+    its own tournament."""
+    rows = team_match_rows(matches).where(F.col("team_name").isNotNull())
+    tournaments = matches.where(is_finished()).select("match_id", "tournament_name")
+    record = (
+        rows.join(tournaments, "match_id")
+        .groupBy("tournament_name", "team_name")
+        .agg(F.count(F.lit(1)).alias("matches"), F.sum("wins").cast("long").alias("wins"),
+             F.sum("losses").cast("long").alias("losses"))
+        .withColumn("win_rate", (F.col("wins") * 100.0 / F.col("matches")).cast("double"))
+    )
+    ranked = add_ranks(record, [("win_rate", False), ("wins", False)], groups=["tournament_name"], rank_col="rank")
+    return ranked.select("tournament_name", "team_name", "matches", "wins", "losses", "win_rate", "rank")

@@ -114,7 +114,7 @@ def match_timeline(feed: DataFrame) -> DataFrame:
     )
 
 
-def normalize_raw_matches(messages: DataFrame) -> DataFrame:
+def normalize_raw_matches(messages: DataFrame, keep_mistyped: bool = True) -> DataFrame:
     """Non-test payloads as the 27-field flat match record (plus lineage).
 
     The first floor(n / 2) participants form team 1 ('Blue'), the rest team
@@ -166,14 +166,18 @@ def normalize_raw_matches(messages: DataFrame) -> DataFrame:
         "data_source": null_s,
         "ingestion_timestamp": F.unix_millis(F.col("timestamp")),
     }
-    return real_payloads(messages).select(
+    source = real_payloads(messages)
+    if not keep_mistyped:
+        source = source.where(~F.col("p._mistyped"))
+    return source.select(
         "partition", "offset", *[values[c].alias(c) for c in MATCH_COLUMNS], "timestamp"
     )
 
 
 def vendor_silver_rows(messages: DataFrame) -> DataFrame:
-    """Normalised vendor matches shaped like silver match rows."""
-    norm = normalize_raw_matches(messages)
+    """Normalised vendor matches shaped like silver match rows.  Payloads
+    with a field of the wrong type are left out (ingest quarantines them)."""
+    norm = normalize_raw_matches(messages, keep_mistyped=False)
     return norm.select(
         *MATCH_COLUMNS,
         F.col("timestamp").alias("kafka_timestamp"),

@@ -128,3 +128,7 @@ def team_head_to_head(spark: SparkSession, root: str) -> DataFrame:
 
 def patch_statistics(spark: SparkSession, root: str) -> DataFrame:
     return ops.patch_statistics(latest_match_rows(spark, root))
+
+
+def tournament_standings(spark: SparkSession, root: str) -> DataFrame:
+    return ops.tournament_standings(latest_match_rows(spark, root))

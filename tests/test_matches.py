@@ -10,6 +10,7 @@ MATCH_JOBS = [
     "kill_statistics", "gold_efficiency", "match_summary", "distinct_teams", "metric_time_series",
     "gold_difference_trend", "filter_matches", "serving_matches", "serving_team_performance",
     "team_rankings", "tournament_running_totals", "team_head_to_head", "patch_statistics",
+    "tournament_standings",
 ]
 
 
