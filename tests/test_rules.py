@@ -3,7 +3,6 @@ test, including NULLs, ties and odd case)."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from arenalytics.functions.columns import utc_date, utc_hour
 from arenalytics.operators import dedup
