@@ -160,7 +160,9 @@ def top_rankings(players: DataFrame, limit: int = 10, min_games: int = 10) -> Da
 def player_momentum(players: DataFrame) -> DataFrame:
     """Win share of the last five results minus career win rate, dense
     ranked (highest first) within role."""
-    p = with_player_metrics(players).where(F.col("recent_form").rlike("^[WL]{5}$") & F.col("wr").isNotNull())
+    form = F.col("recent_form")
+    five_results = (F.length(form) == 5) & form.rlike("^[WL]+$")
+    p = with_player_metrics(players).where(five_results & F.col("wr").isNotNull())
     wins = F.length(F.col("recent_form")) - F.length(F.regexp_replace("recent_form", "W", ""))
     p = p.select(
         "player_id", "role", (wins * 100.0 / 5).cast("double").alias("recent_win_rate"), "wr"

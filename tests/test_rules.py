@@ -84,3 +84,16 @@ def test_quarantine_reasons_on_built_messages(spark):
     parsed = {r.offset: r for r in decode.parse_matches(msgs).collect()}
     assert set(parsed) == {5, 6, 7, 8}
     assert parsed[5].match_id == "x" and parsed[5].match_duration is None
+
+
+def test_momentum_needs_exactly_five_results(spark):
+    from arenalytics.operators.rankings import player_momentum
+
+    # made-up profiles: valid form, trailing newline, lower case, too short
+    rows = [("p1", "Mid", "WWLWL", 50.0), ("p2", "Mid", "WWLWL\n", 50.0), ("p3", "Mid", "wwlwl", 50.0),
+            ("p4", "Top", "WLW", 50.0), ("p5", None, "LLLLL", 10.0)]
+    df = spark.createDataFrame(rows, "player_id string, role string, recent_form string, win_rate double")
+    df = df.selectExpr("*", "CAST(NULL AS DOUBLE) AS kda_ratio", "1.0 AS avg_kills", "1.0 AS avg_deaths",
+                       "1.0 AS avg_assists", "10 AS total_games", "5 AS total_wins")
+    got = {r.player_id: (r.recent_win_rate, r.momentum, r.momentum_rank) for r in player_momentum(df).collect()}
+    assert got == {"p1": (60.0, 10.0, 1), "p5": (0.0, -10.0, 1)}
