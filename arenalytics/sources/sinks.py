@@ -13,6 +13,11 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
+# Documents keep timestamps to the microsecond (the default JSON format
+# stops at milliseconds).
+DOCUMENT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_dataset(
     df: DataFrame,
     path: str,
@@ -20,6 +25,7 @@ def write_dataset(
     mode: str = "overwrite",
     replace_partitions: bool = False,
     fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> int:
     """Write ``df`` to ``path`` and return the number of rows written.
 
@@ -29,7 +35,7 @@ def write_dataset(
     """
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode(mode).format(fmt)
+    writer = observed.write.mode(mode).format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if replace_partitions:
@@ -69,6 +75,7 @@ def export_csv(df: DataFrame, path: str) -> int:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("lineSep", "\n")
+        .option("timestampFormat", DOCUMENT_TIMESTAMP_FORMAT)
         .csv(path)
     )
     return int(obs.get.get("rows", 0))
@@ -96,11 +103,11 @@ def replace_collection(df: DataFrame, path: str, id_column: str | None = None) -
         df = df.select(F.col(id_column).cast("string").alias("_id"), *df.columns)
     if df.isEmpty():
         return 0
-    return write_dataset(df, path, fmt="json")
+    return write_dataset(df, path, fmt="json", options={"timestampFormat": DOCUMENT_TIMESTAMP_FORMAT})
 
 
 def read_collection(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).option("timestampFormat", DOCUMENT_TIMESTAMP_FORMAT).json(path)
 
 
 def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> int:

@@ -53,6 +53,7 @@ def test_document_export_replaces(spark, lake):
     n = matches.latest_match_rows(spark, lake).count()
     assert first == second.count() == n
     assert second.where(F.col("_id") != F.col("match_id")).count() == 0
+    assert second.drop("_id").exceptAll(matches.latest_match_rows(spark, lake)).count() == 0
     empty = matches.latest_match_rows(spark, lake).limit(0)
     serving.document_export(spark, lake, dataset=empty, target=target)
     assert spark.read.json(target).count() == n
