@@ -14,7 +14,6 @@ those files instead of from the raw feed.
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from arenalytics.operators import dedup
 from arenalytics.operators import matches as match_ops
 from arenalytics.operators import players as player_ops
 from arenalytics.operators import rankings as ranking_ops
-from arenalytics.session import fresh_dir
+from arenalytics.session import fresh_dir, run_concurrently
 from arenalytics.sources.sinks import read_dataset, write_dataset
 from arenalytics.sources.tables import MATCH_FEED, PLAYER_GAMES, PROFILE_FEED, read_table
 
@@ -101,8 +100,7 @@ def write_silver(spark: SparkSession, root: str, out: str, families: list[str])
         write_dataset(df, f"{out}/silver/{name}")
         return name, df.schema
 
-    with ThreadPoolExecutor(max_workers=len(needed)) as pool:
-        written = list(pool.map(write_one, needed))
+    written = run_concurrently([lambda name=name: write_one(name) for name in needed], max_workers=len(needed))
     read: dict[str, DataFrame | None] = {name: None for name in builders}
     for name, schema in written:
         read[name] = read_dataset(spark, f"{out}/silver/{name}", schema)
@@ -124,8 +122,9 @@ def run_views(spark: SparkSession, family: str, silver: Silver, out: str,
         df = view(silver)
         return family, name, write_dataset(df, f"{out}/{family}/{name}"), df.schema
 
-    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-        written = list(pool.map(write_one, FAMILIES[family].items()))
+    written = run_concurrently(
+        [lambda item=item: write_one(item) for item in FAMILIES[family].items()], max_workers=concurrency
+    )
     for fam, name, _, schema in written:
         read_dataset(spark, f"{out}/{fam}/{name}", schema).createOrReplaceTempView(name)
     return [(fam, name, rows) for fam, name, rows, _ in written]

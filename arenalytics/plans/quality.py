@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -12,7 +11,7 @@ from pyspark.sql.utils import AnalysisException
 from arenalytics.operators import dedup
 from arenalytics.operators.quality import duplicate_keys as duplicate_key_rows
 from arenalytics.plans.families import FAMILIES, NEEDS, Silver, analytics_run
-from arenalytics.session import fresh_dir
+from arenalytics.session import fresh_dir, run_concurrently
 from arenalytics.sources.tables import MATCH_FEED, PLAYER_GAMES, PROFILE_FEED, read_table
 
 
@@ -48,8 +47,7 @@ def audit(spark: SparkSession, manifest: list[tuple[str, str, T.StructType]]) ->
         except AnalysisException:
             return name, False, 0, False
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        results = list(pool.map(check, manifest))
+    results = run_concurrently([lambda entry=entry: check(entry) for entry in manifest])
     return spark.createDataFrame(results, AUDIT_SCHEMA)
 
 

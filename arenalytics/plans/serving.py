@@ -20,7 +20,7 @@ from arenalytics.operators import vendor as vendor_ops
 from arenalytics.operators.quality import assert_unique
 from arenalytics.plans.matches import latest_match_rows
 from arenalytics.plans.players import latest_game_rows, latest_player_rows
-from arenalytics.session import fresh_dir
+from arenalytics.session import fresh_dir, run_concurrently
 from arenalytics.sources.sinks import (
     export_csv,
     publish_messages,
@@ -100,11 +100,13 @@ def serving_tables_reload(spark: SparkSession, root: str, target: str | None = N
     ``target``); return ``table_name, row_count`` counted from the tables
     after the load.  Any failure raises; rerunning gives the same rows."""
     target = target or fresh_dir(spark, "serving")
+    tables = {name: _stamped(df) for name, df in serving_tables(spark, root).items()}
+    run_concurrently([
+        (lambda name=name, df=df: write_dataset(df, f"{target}/{name}")) for name, df in tables.items()
+    ])
     counted = []
-    for name, df in serving_tables(spark, root).items():
-        stamped = _stamped(df)
-        write_dataset(stamped, f"{target}/{name}")
-        loaded = read_dataset(spark, f"{target}/{name}", stamped.schema)
+    for name, df in tables.items():
+        loaded = read_dataset(spark, f"{target}/{name}", df.schema)
         counted.append(loaded.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     out = counted[0]
     for c in counted[1:]:
@@ -160,9 +162,12 @@ def load_reconciliation(spark: SparkSession, root: str, target: str | None = Non
     target = target or fresh_dir(spark, "documents")
     sources = {"latest_matches": (latest_match_rows(spark, root), "match_id"),
                "latest_players": (latest_player_rows(spark, root), "player_id")}
+    run_concurrently([
+        (lambda name=name, df=df, key=key: replace_collection(df, f"{target}/{name}", id_column=key))
+        for name, (df, key) in sources.items()
+    ])
     src_counts, loaded_counts = [], []
     for name, (df, key) in sources.items():
-        replace_collection(df, f"{target}/{name}", id_column=key)
         back = read_collection(spark, f"{target}/{name}", _with_id_schema(df.schema))
         src_counts.append(df.agg(F.count(F.lit(1)).alias("source_rows")).select(F.lit(name).alias("dataset"), "source_rows"))
         loaded_counts.append(back.agg(F.count(F.lit(1)).alias("loaded_rows")).select(F.lit(name).alias("dataset"), "loaded_rows"))
@@ -211,14 +216,20 @@ def ranking_documents(spark: SparkSession, root: str, target: str | None = None)
             ["player_id"],
         ),
     }
-    for name, (docs, keys) in collections.items():
+
+    def load(name: str, docs: DataFrame, keys: list[str]) -> int:
         assert_unique(docs, keys, name)
         stamped = docs.select(
             F.lit(name).alias("collection"), "player_id", "role", F.col("rank").cast("int").alias("rank"),
             "summoner_name", F.col("score").cast("double").alias("score"),
             F.lit(LOADED_BY).alias("source"), F.current_timestamp().alias("loaded_at"),
         )
-        replace_collection(stamped, f"{target}/{name}")
+        return replace_collection(stamped, f"{target}/{name}")
+
+    run_concurrently([
+        (lambda name=name, docs=docs, keys=keys: load(name, docs, keys))
+        for name, (docs, keys) in collections.items()
+    ])
     return read_collection(spark, f"{target}/*", DOCUMENT_SCHEMA)
 
 
@@ -256,11 +267,12 @@ def match_history_collect(spark: SparkSession, root: str, target: str | dict[str
     msgs = lookup_ops.match_history_messages(history)
     out = fresh_dir(spark, "match_history")
     resolved = lookup_ops.resolve_handles(requests, accounts)
-    write_dataset(lookup_ops.unresolved_handles(resolved), f"{out}/unresolved_handles")
-    write_dataset(lookup_ops.missing_payloads(index, resolved, log), f"{out}/missing_payloads")
-    if isinstance(target, dict):
-        publish_messages(msgs, target)
+    destination = target if isinstance(target, dict) else (target or f"{out}/messages")
+    run_concurrently([
+        lambda: write_dataset(lookup_ops.unresolved_handles(resolved), f"{out}/unresolved_handles"),
+        lambda: write_dataset(lookup_ops.missing_payloads(index, resolved, log), f"{out}/missing_payloads"),
+        lambda: publish_messages(msgs, destination),
+    ])
+    if isinstance(destination, dict):
         return msgs
-    target = target or f"{out}/messages"
-    publish_messages(msgs, target)
-    return read_dataset(spark, target, msgs.schema)
+    return read_dataset(spark, destination, msgs.schema)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,3 +97,12 @@ def materialize(df: DataFrame) -> DataFrame:
     path = fresh_dir(df.sparkSession, "stage")
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def run_concurrently(tasks: list, max_workers: int = 4) -> list:
+    """Run independent Spark actions (zero-argument callables) from a small
+    thread pool and return their results in order.  Spark schedules the
+    jobs side by side on the same executors; any failure is raised."""
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(tasks) or 1))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
