@@ -91,6 +91,29 @@ def struct_of(fields: list[tuple[str, T.DataType]], corrupt_column: bool = False
 MATCH_SCHEMA = struct_of(MATCH_FIELDS)
 PLAYER_SCHEMA = struct_of(PLAYER_FIELDS)
 
+# Silver tables written by the ingest streams: the record, its lineage and
+# the derived columns.
+_SILVER_LINEAGE = [
+    ("kafka_timestamp", T.TimestampType()),
+    ("partition", T.IntegerType()),
+    ("offset", T.LongType()),
+    ("processing_timestamp", T.TimestampType()),
+]
+MATCH_SILVER_SCHEMA = struct_of(
+    MATCH_FIELDS + _SILVER_LINEAGE + [("duration_minutes", T.IntegerType()), ("is_completed", T.BooleanType())]
+)
+PLAYER_SILVER_SCHEMA = struct_of(
+    PLAYER_FIELDS
+    + _SILVER_LINEAGE
+    + [
+        ("calculated_win_rate", T.DoubleType()),
+        ("calculated_kda", T.DoubleType()),
+        ("status", T.StringType()),
+        ("full_name", T.StringType()),
+        ("has_activity", T.BooleanType()),
+    ]
+)
+
 # Raw topic rows as a stream source returns them.
 TOPIC_LOG_SCHEMA = T.StructType(
     [

@@ -8,6 +8,9 @@ Parquet footers, so column pruning and predicate pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from arenalytics.schemas import MATCH_SILVER_SCHEMA, PLAYER_SILVER_SCHEMA
 
 MATCH_FEED = "match_feed"
 PLAYER_GAMES = "player_games"
@@ -27,3 +30,21 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from lake folder ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def read_silver(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a silver table written by an ingest stream.
+
+    Partition values (``status``, ``role``) come from folder names; the
+    declared schema keeps them text instead of letting Spark infer types, and
+    a filter on them prunes folders.
+    """
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_match_silver(spark: SparkSession, path: str) -> DataFrame:
+    return read_silver(spark, path, MATCH_SILVER_SCHEMA)
+
+
+def read_player_silver(spark: SparkSession, path: str) -> DataFrame:
+    return read_silver(spark, path, PLAYER_SILVER_SCHEMA)
