@@ -11,7 +11,8 @@ one task.  The helpers here compute the same numbers with distributed steps:
 3. join the result back on the ordering value.
 
 The input is read twice (counts, then the join back), so it is first
-checkpointed to the shared folder: the lineage above it runs once.
+written once to the shared folder (``session.materialize``): the lineage
+above it, such as the latest-version selection over a feed, runs once.
 
 ``rank = rows strictly ahead + 1`` and ``dense_rank = distinct values ahead
 + 1``, which are exactly SQL's RANK and DENSE_RANK.
