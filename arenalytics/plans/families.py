@@ -169,16 +169,20 @@ def analytics_run(spark: SparkSession, root: str, families: list[str], out: str
 
 
 def match_analytics_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Deduplicate matches, write the seven match views; return rows written per view."""
     return analytics_run(spark, root, ["match"], out)
 
 
 def player_analytics_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Deduplicate players and box scores, write the nine player views; return rows per view."""
     return analytics_run(spark, root, ["player"], out)
 
 
 def ranking_analytics_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Deduplicate silver, write the eight ranking views; return rows per view."""
     return analytics_run(spark, root, ["ranking"], out)
 
 
 def analytics_all_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the match, player and ranking families in turn; return rows per view and family."""
     return analytics_run(spark, root, ["match", "player", "ranking"], out, with_family=True)

@@ -9,10 +9,12 @@ from arenalytics.sources.tables import ACCOUNT_LOOKUPS, HANDLE_REQUESTS, MATCH_I
 
 
 def resolve_handles(spark: SparkSession, root: str) -> DataFrame:
+    """Requested handles resolved to account ids."""
     return ops.resolve_handles(read_table(spark, root, HANDLE_REQUESTS), read_table(spark, root, ACCOUNT_LOOKUPS))
 
 
 def recent_match_history(spark: SparkSession, root: str, count: int = 20) -> DataFrame:
+    """Payloads of each resolved account's ``count`` most recent listed matches."""
     return ops.recent_match_history(
         read_table(spark, root, HANDLE_REQUESTS),
         read_table(spark, root, ACCOUNT_LOOKUPS),

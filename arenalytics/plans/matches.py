@@ -39,54 +39,67 @@ def enrich_match_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matches_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Matches per status (exact values, NULL its own group)."""
     return ops.matches_by_status(latest_match_rows(spark, root))
 
 
 def avg_duration_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Count and duration figures per status, largest group first."""
     return ops.avg_duration_by_status(latest_match_rows(spark, root))
 
 
 def team_match_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Two rows per finished match, one per side, with win flag, kills and gold."""
     return ops.team_match_rows(latest_match_rows(spark, root))
 
 
 def team_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Win-loss record, win rate, kills and gold per team name over finished matches."""
     return ops.team_performance(latest_match_rows(spark, root))
 
 
 def tournament_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Matches, completed matches, mean duration and first and last start per tournament."""
     return ops.tournament_stats(latest_match_rows(spark, root))
 
 
 def daily_match_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day and tournament: matches, completed and live counts, mean duration; newest first."""
     return ops.daily_match_volume(latest_match_rows(spark, root))
 
 
 def daily_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Matches per UTC day of their start."""
     return ops.daily_matches(latest_match_rows(spark, root))
 
 
 def kill_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Kill totals, means and maximum per tournament over finished matches."""
     return ops.kill_statistics(latest_match_rows(spark, root))
 
 
 def gold_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Gold per minute and kills per 1000 gold per team over finished matches."""
     return ops.gold_efficiency(latest_match_rows(spark, root))
 
 
 def match_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row: matches, distinct tournaments, distinct teams and mean duration."""
     return ops.match_summary(latest_match_rows(spark, root))
 
 
 def distinct_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct team name on either side of any match."""
     return ops.distinct_teams(latest_match_rows(spark, root))
 
 
 def metric_time_series(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly match count and mean duration in long form."""
     return ops.metric_time_series(latest_match_rows(spark, root))
 
 
 def gold_difference_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean signed and absolute team 1 minus team 2 gold gap over finished matches."""
     return ops.gold_difference_trend(latest_match_rows(spark, root))
 
 
@@ -115,20 +128,25 @@ def serving_team_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """Teams ranked by win rate, then wins; ties share a rank."""
     return ops.team_rankings(latest_match_rows(spark, root))
 
 
 def tournament_running_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative matches and completed matches per tournament by day."""
     return ops.tournament_running_totals(latest_match_rows(spark, root))
 
 
 def team_head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """Win-loss record of each team against each opponent it met."""
     return ops.team_head_to_head(latest_match_rows(spark, root))
 
 
 def patch_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Finished matches, mean duration and mean kills per game patch."""
     return ops.patch_statistics(latest_match_rows(spark, root))
 
 
 def tournament_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's record and rank within each tournament."""
     return ops.tournament_standings(latest_match_rows(spark, root))

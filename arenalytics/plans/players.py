@@ -40,30 +40,37 @@ def enrich_player_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_win_rate(spark: SparkSession, root: str, min_games: int = 5) -> DataFrame:
+    """Box-score win rate of players with at least ``min_games`` games, ranked."""
     return ops.player_win_rate(latest_game_rows(spark, root), latest_player_rows(spark, root), min_games)
 
 
 def player_kda_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """KDA and per-game averages of players with recorded games."""
     return ops.player_kda_metrics(latest_player_rows(spark, root))
 
 
 def player_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Creep score and gold per minute, and gold per creep, of players with games."""
     return ops.player_efficiency(latest_player_rows(spark, root))
 
 
 def active_players_by_role(spark: SparkSession, root: str) -> DataFrame:
+    """Active players per role."""
     return ops.active_players_by_role(latest_player_rows(spark, root))
 
 
 def team_composition(spark: SparkSession, root: str) -> DataFrame:
+    """Roster per team: players, active players and roles covered."""
     return ops.team_composition(latest_player_rows(spark, root))
 
 
 def player_activity(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> DataFrame:
+    """Days since each player's last match and the activity class."""
     return ops.player_activity(latest_player_rows(spark, root), as_of)
 
 
 def role_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Players and mean KDA, win rate, kills, deaths and assists per role."""
     return ops.role_performance(latest_player_rows(spark, root))
 
 
@@ -72,19 +79,23 @@ def serving_role_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nationality_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Players and mean KDA and win rate per nationality."""
     return ops.nationality_stats(latest_player_rows(spark, root))
 
 
 def player_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row: players, active players, raw mean win rate and KDA, distinct teams."""
     return ops.player_summary(latest_player_rows(spark, root))
 
 
 def win_rate_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Players per ten-point win-rate bin, empty bins included."""
     bins = spark.range(10).withColumnRenamed("id", "bin")
     return ops.win_rate_distribution(latest_player_rows(spark, root), bins)
 
 
 def active_players(spark: SparkSession, root: str) -> DataFrame:
+    """Active players with team, role, KDA and win rate."""
     return ops.active_players(latest_player_rows(spark, root))
 
 
@@ -105,20 +116,25 @@ def serving_players(spark: SparkSession, root: str) -> DataFrame:
 
 
 def game_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per box score: KDA, per-minute creep score and gold, kill participation."""
     return ops.game_metrics(latest_game_rows(spark, root))
 
 
 def daily_performance_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per player and UTC day: games, pooled KDA and win rate from box scores."""
     return ops.daily_performance_trend(latest_game_rows(spark, root))
 
 
 def champion_pick_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Picks per champion and the share of matches it appears in."""
     return ops.champion_pick_rates(latest_game_rows(spark, root))
 
 
 def explode_rosters(spark: SparkSession, root: str) -> DataFrame:
+    """One row per box score of an existing match, with team, opponent and win flag."""
     return ops.explode_rosters(latest_game_rows(spark, root), latest_match_rows(spark, root))
 
 
 def champion_win_rates(spark: SparkSession, root: str, min_games: int = 1) -> DataFrame:
+    """Games, wins and win rate per champion from box scores."""
     return ops.champion_win_rates(latest_game_rows(spark, root), min_games)
