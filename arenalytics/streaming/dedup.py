@@ -69,8 +69,7 @@ def first_arrival_function():
             rows["_key"] = keys
             firsts = rows.drop_duplicates("_key", keep="first")
             new = firsts[[k not in seen for k in firsts["_key"]]]
-            stamp_ms = new["timestamp"].astype("int64") // 1_000 if not new.empty else []
-            for k, ms in zip(new["_key"], stamp_ms):
+            for k, ms in zip(new["_key"], new["_arrival_ms"]):
                 seen[k] = int(ms)
             if not new.empty:
                 yield new[OUTPUT_COLUMNS]
@@ -107,18 +106,25 @@ def local_first_arrivals_function():
 def message_keys(messages: DataFrame) -> DataFrame:
     """Match-topic JSON objects as (match_id, ingestion_timestamp, broker
     position, value text)."""
+    return _keyed(messages).drop("_arrival_ms")
+
+
+def _keyed(messages: DataFrame) -> DataFrame:
+    """``message_keys`` plus the broker time in epoch milliseconds, which the
+    stateful step uses for its expiry (independent of the session time zone)."""
     staged = decode.with_record(decode.on_topic(messages, decode.MATCH_TOPIC), decode.MATCH_FIELDS)
     return staged.where("_is_object").select(
         F.col("_record.match_id").alias("match_id"),
         F.col("_record.ingestion_timestamp").alias("ingestion_timestamp"),
         "timestamp", "partition", "offset",
         raw_text("value").alias("value"),
+        F.unix_millis("timestamp").alias("_arrival_ms"),
     )
 
 
 def redelivery_free(messages: DataFrame, window: str = COPY_WINDOW, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Match-topic JSON objects with redeliveries removed (first arrival kept)."""
-    keyed = message_keys(messages)
+    keyed = _keyed(messages)
     reduced = keyed.mapInPandas(local_first_arrivals_function(), keyed.schema)
     bucket = F.pmod(F.xxhash64("match_id", "ingestion_timestamp"), F.lit(buckets))
     rows = reduced.withColumn("_bucket", bucket).withWatermark("timestamp", window)
