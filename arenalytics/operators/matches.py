@@ -9,7 +9,7 @@ map side before the shuffle.  Status and names compare exactly: 'Live' is not
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -251,6 +251,13 @@ def gold_difference_trend(matches: DataFrame) -> DataFrame:
     )
 
 
+def utc_midnight(day: date | str) -> F.Column:
+    """00:00 UTC of ``day`` as a timestamp literal, whatever the session zone."""
+    d = day if isinstance(day, date) else date.fromisoformat(str(day))
+    seconds = int(datetime(d.year, d.month, d.day, tzinfo=timezone.utc).timestamp())
+    return F.timestamp_seconds(F.lit(seconds))
+
+
 def filter_matches(
     matches: DataFrame,
     status: str | None = None,
@@ -274,9 +281,9 @@ def filter_matches(
     if team_id is not None:
         cond = cond & ((F.col("team_1_id") == team_id) | (F.col("team_2_id") == team_id))
     if date_from is not None:
-        cond = cond & (F.col("started_at") >= F.to_utc_timestamp(F.lit(str(date_from)).cast("timestamp_ntz"), "UTC"))
+        cond = cond & (F.col("started_at") >= utc_midnight(date_from))
     if date_to is not None:
-        cond = cond & (F.col("started_at") < F.to_utc_timestamp(F.lit(str(date_to)).cast("timestamp_ntz"), "UTC"))
+        cond = cond & (F.col("started_at") < utc_midnight(date_to))
     return matches.where(F.coalesce(cond, F.lit(False))).select(*MATCH_COLUMNS)
 
 

@@ -97,3 +97,16 @@ def test_momentum_needs_exactly_five_results(spark):
                        "1.0 AS avg_assists", "10 AS total_games", "5 AS total_wins")
     got = {r.player_id: (r.recent_win_rate, r.momentum, r.momentum_rank) for r in player_momentum(df).collect()}
     assert got == {"p1": (60.0, 10.0, 1), "p5": (0.0, -10.0, 1)}
+
+
+def test_date_filter_ignores_session_zone(spark, small_lake):
+    from arenalytics.plans import matches
+
+    utc = sorted(r.match_id for r in matches.filter_matches(spark, small_lake).collect())
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        tokyo = sorted(r.match_id for r in matches.filter_matches(spark, small_lake).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert tokyo == utc
