@@ -40,10 +40,15 @@ def utc_hour_start(ts: str | Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
+# Epoch-millisecond range of timestamps Spark can hold (years 1 to 9999).
+MIN_EPOCH_MS, MAX_EPOCH_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def millis_to_ts(ms: str | Column) -> Column:
-    """Epoch milliseconds to a timestamp; NULL when absent or 0."""
-    c = col(ms).cast("long")
-    return F.when(c != 0, F.timestamp_millis(c))
+    """Epoch milliseconds to a timestamp; NULL when absent, 0 or out of range
+    (so a garbage value cannot fail the job under ANSI mode)."""
+    c = col(ms).try_cast("long")
+    return F.when((c != 0) & c.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(c))
 
 
 def ts_to_millis(ts: str | Column) -> Column:

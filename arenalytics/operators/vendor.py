@@ -61,7 +61,9 @@ def _parts() -> Column:
 
 
 def _sum_stat(parts: Column, stat: str) -> Column:
-    return F.aggregate(parts, F.lit(0).cast("long"), lambda acc, x: acc + F.coalesce(x[stat], F.lit(0)))
+    """Sum of one participant stat, missing as 0 (NULL instead of an error
+    if absurd values overflow)."""
+    return F.aggregate(parts, F.lit(0).cast("long"), lambda acc, x: F.try_add(acc, F.coalesce(x[stat], F.lit(0))))
 
 
 def participant_totals(parts: Column) -> dict[str, Column]:
@@ -97,7 +99,7 @@ def flatten_raw_matches(messages: DataFrame) -> DataFrame:
         F.coalesce(info("gameType"), F.lit(NOT_AVAILABLE)).alias("game_type"),
         F.coalesce(info("gameVersion"), F.lit(NOT_AVAILABLE)).alias("game_version"),
         F.coalesce(info("mapId"), F.lit(NOT_AVAILABLE)).alias("map_id"),
-        F.coalesce(info("gameDuration"), F.lit(0)).cast("int").alias("game_duration"),
+        F.coalesce(info("gameDuration"), F.lit(0)).try_cast("int").alias("game_duration"),
         F.coalesce(F.size(_parts()), F.lit(0)).cast("int").alias("participants_count"),
         millis_to_ts(info("gameStartTimestamp")).alias("game_start"),
         millis_to_ts(info("gameEndTimestamp")).alias("game_end"),
@@ -130,7 +132,7 @@ def normalize_raw_matches(messages: DataFrame, keep_mistyped: bool = True) -> Da
     red = F.slice(parts, half + 1, n - half)
 
     def side_kills(side: Column) -> Column:
-        return F.when(F.size(side) > 0, _sum_stat(side, "kills").cast("int"))
+        return F.when(F.size(side) > 0, _sum_stat(side, "kills").try_cast("int"))
 
     blue_won = F.coalesce(F.try_element_at(blue, F.lit(1))["win"], F.lit(False))
     red_won = F.coalesce(F.try_element_at(red, F.lit(1))["win"], F.lit(False))
@@ -151,7 +153,7 @@ def normalize_raw_matches(messages: DataFrame, keep_mistyped: bool = True) -> Da
         "team_2_name": F.lit("Red"),
         "winner_id": null_s,
         "winner_name": F.when(blue_won, F.lit("Blue")).when(red_won, F.lit("Red")),
-        "match_duration": F.col("p.info.gameDuration").cast("int"),
+        "match_duration": F.col("p.info.gameDuration").try_cast("int"),
         "team_1_kills": side_kills(blue),
         "team_2_kills": side_kills(red),
         "team_1_gold": null_i,
@@ -300,8 +302,8 @@ def champion_daily_stats(messages: DataFrame) -> DataFrame:
     first = latest_by_key(real.withColumn("_neg_offset", -F.col("offset")).withColumn(
         "_neg_partition", -F.col("partition")), ["_match_id"], ["_neg_offset", "_neg_partition"])
     start = F.col("p.info.gameStartTimestamp")
-    dated = first.where(start.isNotNull() & (start != 0)).select(
-        F.date_from_unix_date(F.floor(start / 86_400_000).cast("int")).alias("date"),
+    dated = first.where(millis_to_ts(start).isNotNull()).select(
+        F.date_from_unix_date(F.floor(start / 86_400_000).try_cast("int")).alias("date"),
         F.coalesce(F.col("p.info.gameMode"), F.lit(NOT_AVAILABLE)).alias("game_mode"),
         F.explode(_parts()).alias("x"),
     )

@@ -110,3 +110,21 @@ def test_date_filter_ignores_session_zone(spark, small_lake):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert tokyo == utc
+
+
+def test_garbage_vendor_numbers_do_not_fail(spark):
+    from arenalytics.operators import vendor
+
+    # made-up payloads: absurd start time and duration, and an empty roster
+    values = [
+        b'{"metadata":{"matchId":"M1"},"info":{"gameStartTimestamp":99999999999999999,"gameDuration":99999999999}}',
+        b'{"metadata":{"matchId":"M2"},"info":{"gameStartTimestamp":1704067200000,"gameDuration":1800,"participants":[]}}',
+    ]
+    rows = [("api-matches", 0, i, dt.datetime(2024, 1, 1), None, v) for i, v in enumerate(values)]
+    msgs = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
+    flat = {r.match_id: r for r in vendor.flatten_raw_matches(msgs).collect()}
+    assert flat["M1"].game_start is None and flat["M1"].game_duration is None
+    assert flat["M2"].game_start == dt.datetime(2024, 1, 1) and flat["M2"].total_kills is None
+    norm = {r.match_id: r for r in vendor.normalize_raw_matches(msgs).collect()}
+    assert norm["M1"].started_at is None and norm["M2"].status == "live"
+    assert vendor.champion_daily_stats(msgs).count() == 0
