@@ -287,11 +287,11 @@ def filter_matches(
     return matches.where(F.coalesce(cond, F.lit(False))).select(*MATCH_COLUMNS)
 
 
-def team_rankings(matches: DataFrame) -> DataFrame:
+def team_rankings(matches: DataFrame, stage_input: bool = True) -> DataFrame:
     """Teams ranked by win rate, then wins; teams equal on both share a rank."""
     perf = team_performance(matches).where(F.col("team_name").isNotNull())
     perf = perf.withColumn("score", F.col("win_rate"))
-    ranked = add_ranks(perf, [("score", False), ("total_wins", False)], rank_col="rank")
+    ranked = add_ranks(perf, [("score", False), ("total_wins", False)], rank_col="rank", stage_input=stage_input)
     return ranked.select(
         "rank", "team_name", "score", "total_matches", "total_wins", "total_losses", "win_rate",
         "total_kills", "total_gold",

@@ -239,7 +239,7 @@ def daily_performance_trend(games: DataFrame) -> DataFrame:
     )
 
 
-def player_win_rate(games: DataFrame, players: DataFrame, min_games: int = 5) -> DataFrame:
+def player_win_rate(games: DataFrame, players: DataFrame, min_games: int = 5, stage_input: bool = True) -> DataFrame:
     """Game win rate of players with at least ``min_games`` box scores,
     ranked best first (ties share a rank)."""
     agg = games.groupBy("player_id").agg(
@@ -247,7 +247,7 @@ def player_win_rate(games: DataFrame, players: DataFrame, min_games: int = 5) ->
         F.count_if(F.col("team_result") == WIN).alias("wins"),
     ).where(F.col("total_matches") >= min_games)
     agg = agg.withColumn("win_rate", F.round(F.col("wins") * 100.0 / F.col("total_matches"), 2).cast("double"))
-    ranked = add_ranks(agg, [("win_rate", False)], rank_col="rank")
+    ranked = add_ranks(agg, [("win_rate", False)], rank_col="rank", stage_input=stage_input)
     names = players.select("player_id", "summoner_name")
     return ranked.join(names, "player_id", "left").select(
         "player_id", "summoner_name", "total_matches", "wins", "win_rate", "rank"

@@ -98,13 +98,13 @@ def top_players_by_role(players: DataFrame, limit: int = 20, min_games: int = 10
     )
 
 
-def player_percentiles(players: DataFrame) -> DataFrame:
+def player_percentiles(players: DataFrame, stage_input: bool = True) -> DataFrame:
     """Percentile (100 x percent rank) and quartile of KDA, ascending."""
     p = with_player_metrics(players).where(F.col("kda").isNotNull()).select(
         "player_id", F.round("kda", 2).alias("kda")
     )
-    ranked = add_ranks(p, [("kda", True)], rank_col="_rank", count_col="_n")
-    numbered = add_row_numbers(ranked, [("kda", True), ("player_id", True)], row_col="_row")
+    ranked = add_ranks(p, [("kda", True)], rank_col="_rank", count_col="_n", stage_input=stage_input)
+    numbered = add_row_numbers(ranked, [("kda", True), ("player_id", True)], row_col="_row", stage_input=stage_input)
     pct = F.when(F.col("_n") > 1, (F.col("_rank") - 1) * 100.0 / (F.col("_n") - 1)).otherwise(F.lit(0.0))
     return numbered.select(
         "player_id", "kda", pct.cast("double").alias("percentile"),
@@ -127,29 +127,30 @@ def with_composite_scores(players: DataFrame, min_games: int = 10) -> DataFrame:
     return p.withColumn("composite_score", F.round(composite, 2))
 
 
-def composite_player_rankings(players: DataFrame, min_games: int = 10) -> DataFrame:
+def composite_player_rankings(players: DataFrame, min_games: int = 10, stage_input: bool = True) -> DataFrame:
     scored = with_composite_scores(players, min_games)
-    ranked = add_ranks(scored, [("composite_score", False)], rank_col="overall_rank", count_col="_eligible")
+    ranked = add_ranks(scored, [("composite_score", False)], rank_col="overall_rank", count_col="_eligible",
+                       stage_input=stage_input)
     return ranked.select(
         "overall_rank", "player_id", "summoner_name", "current_team_name", "role", "composite_score",
         "kda_score", "winrate_score", "efficiency_score",
     )
 
 
-def high_performers(players: DataFrame, min_games: int = 10, share: float = 0.1) -> DataFrame:
+def high_performers(players: DataFrame, min_games: int = 10, share: float = 0.1, stage_input: bool = True) -> DataFrame:
     """Players whose composite rank is within the top ``share`` of eligible
     players (rank <= ceil(n * share)); ties at the cut are kept."""
     scored = with_composite_scores(players, min_games)
-    ranked = add_ranks(scored, [("composite_score", False)], rank_col="rank", count_col="_n")
+    ranked = add_ranks(scored, [("composite_score", False)], rank_col="rank", count_col="_n", stage_input=stage_input)
     return ranked.where(F.col("rank") <= F.ceil(F.col("_n") * share)).select(
         "player_id", F.col("composite_score").alias("performance_score"), "rank"
     )
 
 
-def top_rankings(players: DataFrame, limit: int = 10, min_games: int = 10) -> DataFrame:
+def top_rankings(players: DataFrame, limit: int = 10, min_games: int = 10, stage_input: bool = True) -> DataFrame:
     """Leading rows of the composite ranking: rank <= ``limit``, ties kept."""
     scored = with_composite_scores(players, min_games)
-    ranked = add_ranks(scored, [("composite_score", False)], rank_col="overall_rank")
+    ranked = add_ranks(scored, [("composite_score", False)], rank_col="overall_rank", stage_input=stage_input)
     return (
         ranked.where(F.col("overall_rank") <= limit)
         .select("overall_rank", "player_id", "summoner_name", "current_team_name", "role", "composite_score")
@@ -157,7 +158,7 @@ def top_rankings(players: DataFrame, limit: int = 10, min_games: int = 10) -> Da
     )
 
 
-def player_momentum(players: DataFrame) -> DataFrame:
+def player_momentum(players: DataFrame, stage_input: bool = True) -> DataFrame:
     """Win share of the last five results minus career win rate, dense
     ranked (highest first) within role."""
     form = F.col("recent_form")
@@ -167,7 +168,8 @@ def player_momentum(players: DataFrame) -> DataFrame:
     p = p.select(
         "player_id", "role", (wins * 100.0 / 5).cast("double").alias("recent_win_rate"), "wr"
     ).withColumn("momentum", F.col("recent_win_rate") - F.col("wr"))
-    ranked = add_ranks(p, [("momentum", False)], groups=["role"], rank_col=None, dense_col="momentum_rank")
+    ranked = add_ranks(p, [("momentum", False)], groups=["role"], rank_col=None, dense_col="momentum_rank",
+                       stage_input=stage_input)
     return ranked.select("player_id", "role", "recent_win_rate", "momentum", "momentum_rank")
 
 

@@ -86,14 +86,17 @@ def add_ranks(
     rank_col: str | None = "rank",
     dense_col: str | None = None,
     count_col: str | None = None,
+    stage_input: bool = True,
 ) -> DataFrame:
     """Add SQL RANK / DENSE_RANK over ``order`` within ``groups``.
 
     ``count_col`` receives the number of rows in the group, for percent
     ranks.  Ordering columns should be non-NULL; groups may hold NULL, which
-    forms its own group.
+    forms its own group.  ``stage_input=False`` skips writing the input
+    first, for inputs that are already cheap to re-read (written tables).
     """
-    df = materialize(df)
+    if stage_input:
+        df = materialize(df)
     keys = list(groups) + [c for c, _ in order]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
     pref = exclusive_prefix_sums(counts, order, ["_n", "_one"], groups)
@@ -108,9 +111,12 @@ def add_ranks(
     return null_safe_join(df, ranked, keys)
 
 
-def add_row_numbers(df: DataFrame, order: Order, row_col: str = "row_number", count_col: str | None = None) -> DataFrame:
+def add_row_numbers(
+    df: DataFrame, order: Order, row_col: str = "row_number", count_col: str | None = None, stage_input: bool = True
+) -> DataFrame:
     """Add a global ROW_NUMBER over ``order``, which must be unique per row."""
-    pref = exclusive_prefix_sums(materialize(df).withColumn("_one", F.lit(1)), order, ["_one"])
+    staged = materialize(df) if stage_input else df
+    pref = exclusive_prefix_sums(staged.withColumn("_one", F.lit(1)), order, ["_one"])
     cols = [c for c in df.columns] + [(F.col("_before__one") + 1).alias(row_col)]
     if count_col:
         cols.append(F.col("_total__one").alias(count_col))

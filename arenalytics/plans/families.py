@@ -8,7 +8,8 @@ returns ``(view_name, row_count)`` rows, counted while writing.
 The deduplicated silver tables are written first (``<out>/silver/...``) and
 read back, so every view starts from the compact latest-version table
 rather than re-deduplicating the feed, and a lost executor recomputes from
-those files instead of from the raw feed.
+those files instead of from the raw feed.  For the same reason the ranking
+views skip staging their inputs (``stage_input=False``).
 """
 
 from __future__ import annotations
@@ -53,12 +54,12 @@ MATCH_VIEWS: dict[str, View] = {
 }
 
 PLAYER_VIEWS: dict[str, View] = {
-    "player_win_rate": lambda s: player_ops.player_win_rate(s.games, s.players),
+    "player_win_rate": lambda s: player_ops.player_win_rate(s.games, s.players, stage_input=False),
     "player_kda_metrics": lambda s: player_ops.player_kda_metrics(s.players),
     "player_efficiency": lambda s: player_ops.player_efficiency(s.players),
     "active_players_by_role": lambda s: player_ops.active_players_by_role(s.players),
     "team_composition": lambda s: player_ops.team_composition(s.players),
-    "high_performers": lambda s: ranking_ops.high_performers(s.players),
+    "high_performers": lambda s: ranking_ops.high_performers(s.players, stage_input=False),
     "player_activity": lambda s: player_ops.player_activity(s.players),
     "role_performance": lambda s: player_ops.role_performance(s.players),
     "nationality_stats": lambda s: player_ops.nationality_stats(s.players),
@@ -67,11 +68,11 @@ PLAYER_VIEWS: dict[str, View] = {
 RANKING_VIEWS: dict[str, View] = {
     "top_players_by_kda": lambda s: ranking_ops.top_players_by_kda(s.players),
     "top_players_by_role": lambda s: ranking_ops.top_players_by_role(s.players),
-    "team_rankings": lambda s: match_ops.team_rankings(s.matches),
-    "player_percentiles": lambda s: ranking_ops.player_percentiles(s.players),
+    "team_rankings": lambda s: match_ops.team_rankings(s.matches, stage_input=False),
+    "player_percentiles": lambda s: ranking_ops.player_percentiles(s.players, stage_input=False),
     "tournament_running_totals": lambda s: match_ops.tournament_running_totals(s.matches),
-    "player_momentum": lambda s: ranking_ops.player_momentum(s.players),
-    "composite_player_rankings": lambda s: ranking_ops.composite_player_rankings(s.players),
+    "player_momentum": lambda s: ranking_ops.player_momentum(s.players, stage_input=False),
+    "composite_player_rankings": lambda s: ranking_ops.composite_player_rankings(s.players, stage_input=False),
     "player_performance_trends": lambda s: ranking_ops.player_performance_trends(s.games),
 }
 
@@ -137,7 +138,7 @@ def write_reports(spark: SparkSession, family: str, silver: Silver, out: str) ->
     elif family == "player":
         write_dataset(player_ops.player_summary(silver.players), f"{out}/reports/player_summary")
     elif family == "ranking":
-        write_dataset(ranking_ops.top_rankings(silver.players), f"{out}/reports/top_rankings")
+        write_dataset(ranking_ops.top_rankings(silver.players, stage_input=False), f"{out}/reports/top_rankings")
 
 
 def run_family(spark: SparkSession, family: str, silver: Silver, out: str) -> list[tuple[str, str, int]]:
