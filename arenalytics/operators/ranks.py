@@ -10,9 +10,11 @@ one task.  The helpers here compute the same numbers with distributed steps:
    one row per range partition and group);
 3. join the result back on the ordering value.
 
-The input is read twice (counts, then the join back), so it is first
-written once to the shared folder (``session.materialize``): the lineage
-above it, such as the latest-version selection over a feed, runs once.
+Range borders come from a random sample, so two evaluations of the same
+range split can cut the rows differently.  The split rows are therefore
+written once to the shared folder (``session.materialize``) with their
+partition number, and both the running sums and the per-partition totals
+read that one table.
 
 ``rank = rows strictly ahead + 1`` and ``dense_rank = distinct values ahead
 + 1``, which are exactly SQL's RANK and DENSE_RANK.
@@ -48,12 +50,13 @@ def exclusive_prefix_sums(
 
     Rows must be unique on ``groups + order`` columns.  Work is spread over
     ``partitions`` range partitions; only a table of one row per range
-    partition and group is ever ordered as a whole.
+    partition and group is ever ordered as a whole.  The split is written
+    once, so every row keeps the partition it was counted in.
     """
     groups = list(groups)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(g).asc_nulls_first() for g in groups] + _sort_exprs(order)
-    ranged = df.repartitionByRange(n, *sort).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, *sort).withColumn("_pid", F.spark_partition_id()))
 
     local_w = Window.partitionBy("_pid", *groups).orderBy(*_sort_exprs(order)).rowsBetween(
         Window.unboundedPreceding, -1
@@ -90,7 +93,8 @@ def add_ranks(
 ) -> DataFrame:
     """Add SQL RANK / DENSE_RANK over ``order`` within ``groups``.
 
-    ``count_col`` receives the number of rows in the group, for percent
+    The input is read twice (counts, then the join back), so it is written
+    once first.  ``count_col`` receives the number of rows in the group, for percent
     ranks.  Ordering columns should be non-NULL; groups may hold NULL, which
     forms its own group.  ``stage_input=False`` skips writing the input
     first, for inputs that are already cheap to re-read (written tables).
@@ -112,11 +116,10 @@ def add_ranks(
 
 
 def add_row_numbers(
-    df: DataFrame, order: Order, row_col: str = "row_number", count_col: str | None = None, stage_input: bool = True
+    df: DataFrame, order: Order, row_col: str = "row_number", count_col: str | None = None
 ) -> DataFrame:
     """Add a global ROW_NUMBER over ``order``, which must be unique per row."""
-    staged = materialize(df) if stage_input else df
-    pref = exclusive_prefix_sums(staged.withColumn("_one", F.lit(1)), order, ["_one"])
+    pref = exclusive_prefix_sums(df.withColumn("_one", F.lit(1)), order, ["_one"])
     cols = [c for c in df.columns] + [(F.col("_before__one") + 1).alias(row_col)]
     if count_col:
         cols.append(F.col("_total__one").alias(count_col))

@@ -9,7 +9,6 @@ session without that setting (tests, a laptop) gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -76,11 +75,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """Return a new, unused folder under the shared root for one run of a job."""
-    root = shared_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -93,10 +88,20 @@ def materialize(df: DataFrame) -> DataFrame:
     selection over the raw feed.  (``DataFrame.checkpoint`` would compute
     its input twice, once to count and once to save.)  The written table is
     reliable storage, so a lost executor re-reads it instead of recomputing.
+    The folder is deleted when the session's JVM ends.
     """
-    path = fresh_dir(df.sparkSession, "stage")
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "stage")
+    df.write.parquet(path)
+    delete_on_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system delete ``path``, a folder this run has written,
+    when the session's JVM ends."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
 
 
 def run_concurrently(tasks: list, max_workers: int = 4) -> list:

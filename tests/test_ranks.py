@@ -52,3 +52,29 @@ def test_only_partition_totals_meet_in_one_task(spark):
     assert singles
     for i in singles:
         assert "HashAggregate(keys=[_pid" in lines[i + 1]
+
+
+def test_ranks_hold_when_range_borders_are_sampled(spark):
+    """With far more rows than Spark samples for its range borders, and without
+    shuffle reuse, every number must still equal the window functions'."""
+    n = 300_000
+    df = spark.range(n).select(
+        F.format_string("p%07d", "id").alias("player_id"),
+        (F.pmod(F.xxhash64("id"), F.lit(90_001)) / 8).alias("score"),
+        F.repeat(F.lit("x"), 20).alias("padding"),
+    )
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        numbered = add_row_numbers(df, [("score", True), ("player_id", True)], row_col="rn", count_col="n")
+        got = add_ranks(numbered, [("score", True)], rank_col="r", dense_col="d")
+        got = got.withColumn("q", ntile_of(F.col("rn"), F.col("n"), 4))
+        w = Window.orderBy("score")
+        unique = Window.orderBy("score", "player_id")
+        want = df.select(
+            F.col("player_id").alias("p"), F.rank().over(w).alias("wr"), F.dense_rank().over(w).alias("wd"),
+            F.ntile(4).over(unique).alias("wq"),
+        )
+        same = (F.col("r") == F.col("wr")) & (F.col("d") == F.col("wd")) & (F.col("q") == F.col("wq"))
+        assert got.join(want, F.col("player_id") == F.col("p")).filter(same).count() == n
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
