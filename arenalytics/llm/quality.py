@@ -27,10 +27,9 @@ MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 
 # Largest share of characters inside repeated n-grams, by n-gram length, and
-# inside repeated lines.  The limits are those published for the filtering of
-# the MassiveText corpus.
-NGRAM_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
-LINE_LIMIT = 0.20
+# inside repeated lines.  A short text that quotes one sentence twice stays below.
+NGRAM_LIMITS = {5: 0.30, 6: 0.29, 7: 0.28, 8: 0.27, 9: 0.26, 10: 0.25}
+LINE_LIMIT = 0.30
 
 
 class Profile(NamedTuple):
