@@ -133,7 +133,7 @@ def remove_repeated_lines(
     runs = repeated_runs(docs, min_words, id_col, text_col)
     # One entry per removed stretch start; a document has no more than its lines.
     per_doc = runs.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("at", "span")).alias("_runs"))
-    joined = docs.join(per_doc, F.col(id_col) == F.col("_id"), "left").select(*docs.columns, "_runs")
+    joined = docs.join(per_doc.hint("shuffle_hash"), F.col(id_col) == F.col("_id"), "left").select(*docs.columns, "_runs")
     names = [*docs.columns, removed_col]
     at = names.index(text_col)
     schema = StructType([*docs.schema, StructField(removed_col, IntegerType())])

@@ -131,7 +131,7 @@ def mix_sources(
         F.col(id_col).alias("_id"),
         F.struct("size", "source_size", "target", "before", "taken").alias("_plan"),
     )
-    rows = docs.dropDuplicates([id_col]).join(taken, F.col(id_col) == F.col("_id")).drop("_id")
+    rows = docs.dropDuplicates([id_col]).join(taken.hint("shuffle_hash"), F.col(id_col) == F.col("_id")).drop("_id")
     copies = F.ceil(F.col("_plan.taken") / F.col("_plan.size")).cast("int")
     rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
     words = F.least(F.col("_plan.taken") - F.col("_plan.size") * F.col("_copy"), F.col("_plan.size"))

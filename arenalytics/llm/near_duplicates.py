@@ -164,7 +164,7 @@ def _links(families: DataFrame, source: DataFrame, shingle_words: int, min_perce
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": ids[left[a]], "b": ids[right[b]]})
 
-    return cells.join(source, "id").groupBy("family", "i", "j").applyInArrow(compare, "a long, b long").where("a <> b")
+    return cells.hint("shuffle_hash").join(source, "id").groupBy("family", "i", "j").applyInArrow(compare, "a long, b long").where("a <> b")
 
 
 def near_duplicate_groups(
@@ -209,4 +209,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest id."""
     groups = near_duplicate_groups(docs, shingle_words, min_percent, id_col, text_col)
-    return docs.join(groups.where("NOT kept").select(id_col), id_col, "left_anti").select(*docs.columns)
+    return docs.join(groups.where("NOT kept").select(id_col).hint("shuffle_hash"), id_col, "left_anti").select(*docs.columns)

@@ -15,9 +15,12 @@ ones included; an empty table gives no pieces.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator, Mapping
+from struct import pack
 from typing import NamedTuple
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -32,31 +35,82 @@ CAPACITY = 2048
 END_ID = 0
 
 
+def _byte_ranks(spec: dict) -> dict[bytes, int] | None:
+    """The vocabulary of a byte-level pair-merging tokenizer as bytes and ranks.
+
+    The end of a word is the byte 0xFF, which UTF-8 never uses.  None unless ids
+    follow the order of the merges, which lets ids stand for ranks.
+    """
+    model = spec["model"]
+    vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix")
+    merged = [vocabulary["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+    if not suffix or merged != list(range(len(vocabulary) - len(merged), len(vocabulary))):
+        return None
+    # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others from U+0100 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    to_byte = {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(others)}
+    return {
+        bytes(map(to_byte.__getitem__, token.removesuffix(suffix))) + b"\xff" * token.endswith(suffix): number
+        for token, number in vocabulary.items()
+    }
+
+
 class WordCoder:
     """Token ids of texts, remembered word by word.
 
     The tokenizer splits at white space before anything else, so the ids of a
     text are those of its words in order.  Words repeat far more often than
-    they are new; at most ``max_words`` are remembered.
+    they are new; at most ``max_words`` are remembered.  A new word of letters
+    alone is one unit to the tokenizer and goes straight to the merging of pairs;
+    any other goes through the whole tokenizer.
     """
 
-    def __init__(self, spec: str, max_words: int = 500_000):
+    def __init__(self, spec: str, max_words: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
+        from tiktoken._tiktoken import CoreBPE
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
+        ranks = _byte_ranks(json.loads(spec))
+        self.merge = CoreBPE(ranks, {}, r"\S+").encode_single_piece if ranks else None
         self.max_words = max_words
         self.known: dict[str, bytes] = {}
 
+    def _letters(self, word: str) -> bytes | None:
+        """Ids of a word of letters, or None for any other word."""
+        plain = (word if word.isascii() else normalize("NFC", word)).lower()
+        if not self.merge or not plain.isalpha() or "Σ" in word:  # Python lower-cases a last sigma differently
+            return None
+        ids = self.merge(plain.encode() + b"\xff")
+        return pack(f"<{len(ids)}I", *ids)
+
+    def _learn(self, words: set[str]) -> None:
+        known, others = self.known, []
+        marks = {mark: self._whole([mark])[0] for mark in ".,"}
+        for word in words:
+            mark = marks.get(word[-1:])
+            core = word[:-1] if mark else word
+            ids = known.get(core) if mark and core.isalpha() else None
+            if ids is None:
+                ids = self._letters(core)
+            if ids is None:
+                others.append(word)
+            else:
+                known[word] = ids + mark if mark else ids
+        known.update(zip(others, self._whole(others)))
+
+    def _whole(self, words: list[str]) -> list[bytes]:
+        codes = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [pack(f"<{len(code.ids)}I", *code.ids) for code in codes]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         words = set().union(*split)
         if len(self.known) + len(words) > self.max_words:
             self.known.clear()
-        new = list(words - self.known.keys())
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(code.ids, "<u4").tobytes()
+        self._learn(words - self.known.keys())
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

@@ -232,7 +232,9 @@ def extract_main_text(
 ) -> DataFrame:
     """``pages`` without the HTML, with the main text as ``text_col``."""
     templates = site_templates(pages, min_pages, min_share, url_col, html_col)
-    rows = pages.withColumn("_host", host_of(F.col(url_col))).join(templates.withColumnRenamed("host", "_host"), "_host", "left")
+    rows = pages.withColumn("_host", host_of(F.col(url_col))).join(
+        templates.withColumnRenamed("host", "_host").hint("shuffle_hash"), "_host", "left"
+    )
     kept = [column for column in pages.columns if column != html_col]
     schema = pages.select(*kept).schema.add(text_col, "string")
 
