@@ -110,7 +110,7 @@ class WordCoder:
         words = set().union(*split)
         if len(self.known) + len(words) > self.max_words:
             self.known.clear()
-        self._learn(words - self.known.keys())
+        self._learn({word for word in words if word not in self.known})
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

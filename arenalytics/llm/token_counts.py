@@ -96,7 +96,7 @@ class PieceCounter:
         try:
             return sum(map(known.__getitem__, words))
         except KeyError:
-            new = set(words) - known.keys()
+            new = {word for word in words if word not in known}
             if len(known) + len(new) > self.max_words:
                 known.clear()
                 new = set(words)
