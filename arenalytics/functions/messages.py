@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from arenalytics.schemas import CORRUPT_COLUMN, struct_of
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "timeZone": "UTC"}
+STRICT = {"allowSingleQuotes": "false"}
+JSON_OPTIONS = STRICT | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "timeZone": "UTC"}
 
 
 def raw_text(value: str | Column = "value") -> Column:
@@ -42,19 +43,23 @@ def is_valid_utf8(value: str | Column = "value") -> Column:
     return F.coalesce(F.is_valid_utf8(v.cast("string")), F.lit(False))
 
 
-def is_json_object(value: str | Column = "value") -> Column:
-    """Valid UTF-8 text whose JSON value is an object."""
-    v = F.col(value) if isinstance(value, str) else value
-    return is_valid_utf8(v) & F.json_object_keys(v.cast("string")).isNotNull()
+def _single_value(text: Column) -> Column:
+    """Nothing follows the JSON value: wrapped in brackets it is an array of one."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
 
+def _strict_object(text: Column) -> Column:
+    return F.from_json(text, "map<string,string>", STRICT).isNotNull() & _single_value(text)
 
-def object_keys(value: str | Column = "value") -> Column:
+
+def is_json_object(value: str | Column = "value") -> Column:
+    """Valid UTF-8 text that is one JSON object and nothing else."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.json_object_keys(v.cast("string"))
+    return is_valid_utf8(v) & _strict_object(v.cast("string"))
 
 
 def stage_parse(df: DataFrame, value: str, fields: list[tuple[str, T.DataType]]) -> DataFrame:
-    """First step of ``with_parsed``: add ``_typed`` (the whole-record parse),
+    """First step of reading records: add ``_typed`` (the whole-record parse),
     ``_is_object`` and ``_mistyped``.  Cheap checks such as rejection
     reasons should be computed from these columns, before ``finish_parse``.
 
@@ -71,8 +76,8 @@ def stage_parse(df: DataFrame, value: str, fields: list[tuple[str, T.DataType]])
     corrupt = F.col(f"_typed.{CORRUPT_COLUMN}")
     is_object = (
         F.when(F.col("_typed").isNull(), F.lit(False))
-        .when(corrupt.isNull(), F.lit(True))
-        .otherwise(F.json_object_keys(text).isNotNull())
+        .when(corrupt.isNull(), _single_value(text))
+        .otherwise(_strict_object(text))
     )
     return (
         df.select("*", F.inline(F.array(F.struct(typed.alias("_typed")))))
@@ -82,7 +87,12 @@ def stage_parse(df: DataFrame, value: str, fields: list[tuple[str, T.DataType]])
 
 
 def finish_parse(df: DataFrame, value: str, fields: list[tuple[str, T.DataType]], out: str = "_record") -> DataFrame:
-    """Second step of ``with_parsed``: build the ``out`` struct."""
+    """Second step: add ``out``, a struct of ``fields`` plus ``_mistyped``, true
+    when some field did not convert to its type.
+
+    Filters should not test ``out`` directly: pushed below the projection they
+    would carry the per-field parses with them.
+    """
     text = F.col(value).cast("string")
     parts = []
     for name, dtype in fields:
@@ -90,21 +100,3 @@ def finish_parse(df: DataFrame, value: str, fields: list[tuple[str, T.DataType]]
         parts.append(F.when(F.col("_mistyped"), alone).otherwise(F.col(f"_typed.{name}")).alias(name))
     parts.append(F.col("_mistyped"))
     return df.withColumn(out, F.struct(*parts)).drop("_typed", "_mistyped")
-
-
-def with_parsed(
-    df: DataFrame, value: str, fields: list[tuple[str, T.DataType]], out: str = "_record"
-) -> DataFrame:
-    """Add ``out``: a struct of ``fields`` read from the JSON object in column
-    ``value``, plus ``_mistyped``, true when some field did not convert to
-    its type.  Non-object values give a struct of NULLs; callers filter them
-    with ``is_json_object``.
-
-    The whole-record parse is materialised in its own projection; the
-    per-field re-read then sits in a CASE branch that runs only for flagged
-    rows.  (Written as one expression, the optimizer would inline the
-    record parse into every branch condition.)  Filters should not test
-    ``out`` directly: pushed below the projection they would carry the
-    per-field parses with them.
-    """
-    return finish_parse(stage_parse(df, value, fields), value, fields, out)

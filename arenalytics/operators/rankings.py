@@ -161,8 +161,7 @@ def top_rankings(players: DataFrame, limit: int = 10, min_games: int = 10, stage
 def player_momentum(players: DataFrame, stage_input: bool = True) -> DataFrame:
     """Win share of the last five results minus career win rate, dense
     ranked (highest first) within role."""
-    form = F.col("recent_form")
-    five_results = (F.length(form) == 5) & form.rlike("^[WL]+$")
+    five_results = F.col("recent_form").rlike(r"\A[WL]{5}\z")
     p = with_player_metrics(players).where(five_results & F.col("wr").isNotNull())
     wins = F.length(F.col("recent_form")) - F.length(F.regexp_replace("recent_form", "W", ""))
     p = p.select(

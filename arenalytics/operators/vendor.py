@@ -207,7 +207,8 @@ def publish_keyed_json(messages: DataFrame) -> DataFrame:
     """Payloads as keyed messages: compact JSON value, key = match id.
 
     The value is re-serialised from a VARIANT parse, so every field and
-    value of the payload survives, unknown ones included.  The key is
+    value of the payload survives, unknown ones included.  A payload that
+    repeats a key has no such form and is passed on as it came.  The key is
     'unknown' when metadata or its id is absent and NULL when the id is ''.
     """
     p = payloads(messages)
@@ -219,7 +220,7 @@ def publish_keyed_json(messages: DataFrame) -> DataFrame:
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"),
         key.alias("key"),
-        F.to_json(F.parse_json(F.col("value_text"))).alias("value"),
+        F.coalesce(F.to_json(F.try_parse_json(F.col("value_text"))), F.col("value_text")).alias("value"),
     )
 
 

@@ -74,6 +74,8 @@ def export_csv(df: DataFrame, path: str) -> int:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("lineSep", "\n")
         .option("timestampFormat", DOCUMENT_TIMESTAMP_FORMAT)
         .csv(path)
@@ -82,10 +84,13 @@ def export_csv(df: DataFrame, path: str) -> int:
 
 
 def read_csv_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read an export back with every column as text."""
+    """Read an export back with every column as text.
+
+    An empty field is NULL; a quoted empty field is an empty text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (
         spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        .option("nullValue", "\u0001").option("emptyValue", "")
         .schema(schema).csv(path)
     )
 

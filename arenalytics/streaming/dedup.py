@@ -2,138 +2,77 @@
 
 Two messages are copies when their ``match_id`` and ``ingestion_timestamp``
 are equal: a broker redelivery, not a new version of the match.  Real
-updates carry a new ingestion time and all survive.
-
-Per copy group the stream keeps the first arrival: the copy with the
-smallest broker timestamp (then partition, offset) in the micro-batch that
-first sees the group.  (``dropDuplicatesWithinWatermark`` would keep
-whichever copy the batch happens to meet first.)
-
-Copies are first reduced on the map side (earliest copy per key within each
-input partition), then the operator is a keyed stateful
-``applyInPandasWithState``.  Its key is a
-hash bucket of the copy key, not the copy key itself, so each micro-batch
-makes one vectorised pandas call per bucket instead of one call per message
-group.  A bucket's state lists the copy keys it has emitted with their
-first-arrival times; entries older than the watermark (one hour behind the
-newest broker time) are pruned whenever the bucket is touched, and an
-event-time timeout touches idle buckets.  State is thus bounded by one
-hour of distinct messages, spread over the buckets; a copy arriving after
-its group was pruned is let through.
+updates carry a new ingestion time and all survive, however late they arrive.
+
+Each micro-batch keeps the first arrival of every copy group (smallest broker
+timestamp, then partition, offset), drops the groups that an earlier batch
+has written within the last hour of broker time, and writes the rest to a
+folder of its own batch.  A batch that is repeated after a failure replaces its
+folder, so nothing is lost or doubled.  What has been seen is read from the
+output itself; the filter on broker time reaches the Parquet scan, so a batch
+reads about one hour of keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from arenalytics.functions.messages import raw_text
 from arenalytics.operators import decode
-from arenalytics.streaming.ingest import Trigger, _append
+from arenalytics.streaming.ingest import Trigger
 
 COPY_WINDOW = "1 hour"
-DEFAULT_BUCKETS = 256
-OUTPUT_COLUMNS = ["match_id", "ingestion_timestamp", "timestamp", "partition", "offset", "value"]
-OUTPUT_SCHEMA = (
-    "match_id string, ingestion_timestamp bigint, timestamp timestamp, partition int, offset bigint, value string"
-)
-STATE_SCHEMA = "match_ids array<string>, ingestion_timestamps array<bigint>, first_ms array<bigint>"
-
-
-def first_arrival_function():
-    """The per-bucket function of the operator.
-
-    Built as a closure so that it is shipped to the Python workers by value:
-    executors need pandas, not this package.
-    """
-
-    def key_of(match_id, ingestion) -> tuple:
-        return (None if pd.isna(match_id) else match_id, None if pd.isna(ingestion) else int(ingestion))
-
-    def first_arrival(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        watermark = state.getCurrentWatermarkMs()
-        seen: dict[tuple, int] = {}
-        if state.exists:
-            ids, ings, firsts = state.get
-            seen = {key_of(m, i): f for m, i, f in zip(ids, ings, firsts) if f >= watermark}
-        frames = [] if state.hasTimedOut else [b for b in batches if not b.empty]
-        if frames:
-            rows = pd.concat(frames, ignore_index=True)
-            rows = rows.sort_values(["timestamp", "partition", "offset"], kind="stable")
-            keys = [key_of(m, i) for m, i in zip(rows["match_id"], rows["ingestion_timestamp"])]
-            rows["_key"] = keys
-            firsts = rows.drop_duplicates("_key", keep="first")
-            new = firsts[[k not in seen for k in firsts["_key"]]]
-            for k, ms in zip(new["_key"], new["_arrival_ms"]):
-                seen[k] = int(ms)
-            if not new.empty:
-                yield new[OUTPUT_COLUMNS]
-        if not seen:
-            state.remove()
-            return
-        items = list(seen.items())
-        state.update(([k[0] for k, _ in items], [k[1] for k, _ in items], [f for _, f in items]))
-        state.setTimeoutTimestamp(max(min(f for _, f in items), watermark + 1))
-
-    return first_arrival
-
-
-def local_first_arrivals_function():
-    """Map-side step: within one input partition keep only the earliest copy
-    of each copy key, so a group with very many copies reaches the stateful
-    shuffle as at most one row per input partition.  A closure, shipped to
-    the workers by value."""
-
-    def local_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if not b.empty]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        rows = rows.sort_values(["timestamp", "partition", "offset"], kind="stable")
-        keys = rows[["match_id", "ingestion_timestamp"]].astype("object").where(
-            rows[["match_id", "ingestion_timestamp"]].notna(), None
-        )
-        yield rows[~keys.duplicated(keep="first")]
-
-    return local_first
 
 
 def message_keys(messages: DataFrame) -> DataFrame:
     """Match-topic JSON objects as (match_id, ingestion_timestamp, broker
     position, value text)."""
-    return _keyed(messages).drop("_arrival_ms")
-
-
-def _keyed(messages: DataFrame) -> DataFrame:
-    """``message_keys`` plus the broker time in epoch milliseconds, which the
-    stateful step uses for its expiry (independent of the session time zone)."""
     staged = decode.with_record(decode.on_topic(messages, decode.MATCH_TOPIC), decode.MATCH_FIELDS)
     return staged.where("_is_object").select(
         F.col("_record.match_id").alias("match_id"),
         F.col("_record.ingestion_timestamp").alias("ingestion_timestamp"),
         "timestamp", "partition", "offset",
         raw_text("value").alias("value"),
-        F.unix_millis("timestamp").alias("_arrival_ms"),
     )
 
 
-def redelivery_free(messages: DataFrame, window: str = COPY_WINDOW, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Match-topic JSON objects with redeliveries removed (first arrival kept)."""
-    keyed = _keyed(messages)
-    reduced = keyed.mapInPandas(local_first_arrivals_function(), keyed.schema)
-    bucket = F.pmod(F.xxhash64("match_id", "ingestion_timestamp"), F.lit(buckets))
-    rows = reduced.withColumn("_bucket", bucket).withWatermark("timestamp", window)
-    return rows.groupBy("_bucket").applyInPandasWithState(
-        first_arrival_function(), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+def first_arrivals(keyed: DataFrame) -> DataFrame:
+    """The earliest message of each copy group.  Every map task forwards one row
+    per group, so a group of any size is cut down before the shuffle."""
+    order = Window.partitionBy("match_id", "ingestion_timestamp").orderBy("timestamp", "partition", "offset")
+    return keyed.withColumn("_turn", F.row_number().over(order)).where("_turn = 1").drop("_turn")
+
+
+def not_seen(rows: DataFrame, seen: DataFrame, window: str = COPY_WINDOW) -> DataFrame:
+    """Rows whose copy group is not in ``seen`` up to ``window`` before them."""
+    earlier = seen.select(
+        F.col("match_id").alias("_match"), F.col("ingestion_timestamp").alias("_ingested"), F.col("timestamp").alias("_first")
+    )
+    copy = (
+        F.col("match_id").eqNullSafe(F.col("_match"))
+        & F.col("ingestion_timestamp").eqNullSafe(F.col("_ingested"))
+        & (F.col("timestamp") <= F.col("_first") + F.expr(f"INTERVAL {window}"))
     )
+    return rows.join(earlier, copy, "left_anti")
 
 
 def start_stream_dedup(messages: DataFrame, out: str, trigger: Trigger = Trigger(),
-                       buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
-    return _append(redelivery_free(messages, buckets=buckets), f"{out}/deduplicated",
-                   f"{out}/_checkpoints/stream_dedup", "stream_dedup", trigger)
+                       window: str = COPY_WINDOW) -> StreamingQuery:
+    """Append match messages without redeliveries to ``out/deduplicated``."""
+    target = f"{out}/deduplicated"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = first_arrivals(batch)
+        if batch_id > 0:
+            oldest = batch.agg(F.min("timestamp")).first()[0]
+            seen = batch.sparkSession.read.schema(batch.withColumn("batch", F.lit(0).cast("long")).schema).parquet(target)
+            seen = seen.where(F.col("batch") < batch_id)
+            if oldest is not None:
+                seen = seen.where(F.col("timestamp") >= F.lit(oldest) - F.expr(f"INTERVAL {window}"))
+            rows = not_seen(rows, seen, window)
+        rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    writer = message_keys(messages).writeStream.foreachBatch(write).queryName("stream_dedup")
+    return trigger.apply(writer.option("checkpointLocation", f"{out}/_checkpoints/stream_dedup")).start()
