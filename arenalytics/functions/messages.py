@@ -7,6 +7,9 @@ declared type becomes NULL *on its own*; the rest of the record is kept.
 Spark's ``from_json`` nulls the whole record in that case, so such records
 (flagged through the corrupt-record column) are re-read one field at a time.
 That second read is inside a CASE branch and runs only for flagged rows.
+
+Times are ISO-8601 text, in UTC where no zone is given.  They are read as text
+first, since the typed parse would also take a bare number for a time.
 """
 
 from __future__ import annotations
@@ -21,6 +24,26 @@ STRICT = {"allowSingleQuotes": "false"}
 JSON_OPTIONS = STRICT | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "timeZone": "UTC"}
 
 
+ISO_TIME = r"\A\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
+
+
+def iso_time(text: Column) -> Column:
+    """ISO-8601 text as a timestamp, NULL for anything else."""
+    seconds = F.regexp_replace(text, r"([T ]\d{2}:\d{2})(?=[Z+-]|\z)", "$1:00")
+    zoned = (
+        F.when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00Z")))
+        .when(text.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)\z"), seconds)
+        .otherwise(F.concat(seconds, F.lit("Z")))
+    )
+    return F.when(text.rlike(ISO_TIME), zoned.try_cast("timestamp"))
+
+
+def _wire(fields: list[tuple[str, T.DataType]]) -> T.StructType:
+    """The layout to parse ``fields`` with: times are still text."""
+    text_times = [(name, T.StringType() if dtype == T.TimestampType() else dtype) for name, dtype in fields]
+    return struct_of(text_times, corrupt_column=True)
+
+
 def raw_text(value: str | Column = "value") -> Column:
     """Message value as text, invalid UTF-8 bytes replaced by U+FFFD."""
     v = F.col(value) if isinstance(value, str) else value
@@ -72,17 +95,22 @@ def stage_parse(df: DataFrame, value: str, fields: list[tuple[str, T.DataType]])
     projection would inline the parse once per field it tests.
     """
     text = F.col(value).cast("string")
-    typed = F.from_json(text, struct_of(fields, corrupt_column=True), JSON_OPTIONS)
+    typed = F.from_json(text, _wire(fields), JSON_OPTIONS)
     corrupt = F.col(f"_typed.{CORRUPT_COLUMN}")
     is_object = (
         F.when(F.col("_typed").isNull(), F.lit(False))
         .when(corrupt.isNull(), _single_value(text))
         .otherwise(_strict_object(text))
     )
+    wrong = corrupt.isNotNull()
+    for name, dtype in fields:
+        if dtype == T.TimestampType():
+            time = F.col(f"_typed.{name}")
+            wrong = wrong | (time.isNotNull() & iso_time(time).isNull())
     return (
         df.select("*", F.inline(F.array(F.struct(typed.alias("_typed")))))
         .withColumn("_is_object", is_valid_utf8(value) & is_object)
-        .withColumn("_mistyped", F.col("_is_object") & corrupt.isNotNull())
+        .withColumn("_mistyped", F.col("_is_object") & wrong)
     )
 
 
@@ -96,7 +124,8 @@ def finish_parse(df: DataFrame, value: str, fields: list[tuple[str, T.DataType]]
     text = F.col(value).cast("string")
     parts = []
     for name, dtype in fields:
-        alone = F.from_json(text, struct_of([(name, dtype)], corrupt_column=True), JSON_OPTIONS)[name]
-        parts.append(F.when(F.col("_mistyped"), alone).otherwise(F.col(f"_typed.{name}")).alias(name))
+        alone = F.from_json(text, _wire([(name, dtype)]), JSON_OPTIONS)[name]
+        field = F.when(F.col("_mistyped"), alone).otherwise(F.col(f"_typed.{name}"))
+        parts.append((iso_time(field) if dtype == T.TimestampType() else field).alias(name))
     parts.append(F.col("_mistyped"))
     return df.withColumn(out, F.struct(*parts)).drop("_typed", "_mistyped")

@@ -74,19 +74,30 @@ def parse_players(messages: DataFrame) -> DataFrame:
     return _flat(parsed, PLAYER_FIELDS)
 
 
+def judged_messages(messages: DataFrame, fields: list[tuple[str, T.DataType]], key_field: str) -> DataFrame:
+    """Messages parsed once, with the reason to reject each in ``_reason``
+    (NULL: accepted)."""
+    return stage_parse(messages, "value", fields).withColumn("_reason", rejection_reason(key_field))
+
+
+def accepted_records(judged: DataFrame, fields: list[tuple[str, T.DataType]]) -> DataFrame:
+    """Typed fields plus lineage of the accepted messages."""
+    return _flat(finish_parse(judged.where(F.col("_reason").isNull()), "value", fields), fields)
+
+
+def rejected_messages(judged: DataFrame) -> DataFrame:
+    """Topic, partition, offset, raw_text and reason of the rejected messages."""
+    return judged.where(F.col("_reason").isNotNull()).select(
+        "topic", "partition", "offset", raw_text("value").alias("raw_text"), F.col("_reason").alias("reason")
+    )
+
+
 def split_messages(
     messages: DataFrame, fields: list[tuple[str, T.DataType]], key_field: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Split raw messages of one topic into accepted records (typed fields
-    plus lineage) and rejected messages (topic, partition, offset, raw_text,
-    reason).  Both sides come from one parse of the value."""
-    staged = stage_parse(messages, "value", fields)
-    staged = staged.withColumn("_reason", rejection_reason(key_field))
-    accepted = _flat(finish_parse(staged.where(F.col("_reason").isNull()), "value", fields), fields)
-    rejected = staged.where(F.col("_reason").isNotNull()).select(
-        "topic", "partition", "offset", raw_text("value").alias("raw_text"), F.col("_reason").alias("reason")
-    )
-    return accepted, rejected
+    """Accepted records and rejected messages of one topic."""
+    judged = judged_messages(messages, fields, key_field)
+    return accepted_records(judged, fields), rejected_messages(judged)
 
 
 def split_matches(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

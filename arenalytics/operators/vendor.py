@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenalytics.functions.columns import millis_to_ts, whole_minutes
-from arenalytics.functions.messages import finish_parse, is_json_object, key_text, raw_text, stage_parse
-from arenalytics.operators.decode import VENDOR_TOPIC, on_topic
+from arenalytics.functions.messages import finish_parse, is_blank, is_json_object, key_text, raw_text, stage_parse
+from arenalytics.operators.decode import EMPTY, MALFORMED, VENDOR_TOPIC, on_topic
 from arenalytics.operators.dedup import latest_by_key
 from arenalytics.operators.joins import attach_scalar
 from arenalytics.schemas import MATCH_COLUMNS, VENDOR_SCHEMA
@@ -33,12 +33,22 @@ def staged_payloads(vendor_messages: DataFrame) -> DataFrame:
 def payloads(messages: DataFrame) -> DataFrame:
     """Vendor-topic messages whose value is a JSON object, with the parsed
     payload in ``p`` and the value text in ``value_text``."""
-    staged = staged_payloads(on_topic(messages, VENDOR_TOPIC)).where("_is_object")
+    return _finished(staged_payloads(on_topic(messages, VENDOR_TOPIC)).where("_is_object"))
+
+
+def _finished(staged: DataFrame) -> DataFrame:
     return finish_parse(staged, "value", VENDOR_FIELDS, out="p").drop("_is_object").withColumn(
         "value_text", raw_text("value")
     )
 
 
+def judged_payloads(messages: DataFrame) -> DataFrame:
+    """Vendor messages parsed once, with the reason to reject each in
+    ``_reason`` (NULL: accepted)."""
+    reason = F.when(is_blank("value"), F.lit(EMPTY)).when(~F.col("_is_object") | F.col("_mistyped"), F.lit(MALFORMED))
+    return staged_payloads(on_topic(messages, VENDOR_TOPIC)).withColumn("_reason", reason)
+
+
 def is_test() -> Column:
     test_flag = F.coalesce(F.col("p.test"), F.lit(False))
     test_id = F.coalesce(F.col("p.metadata.matchId").startswith("TEST"), F.lit(False))
@@ -116,8 +126,13 @@ def match_timeline(feed: DataFrame) -> DataFrame:
     )
 
 
-def normalize_raw_matches(messages: DataFrame, keep_mistyped: bool = True) -> DataFrame:
-    """Non-test payloads as the 27-field flat match record (plus lineage).
+def normalize_raw_matches(messages: DataFrame) -> DataFrame:
+    """Non-test payloads as the 27-field flat match record (plus lineage)."""
+    return _flat_matches(real_payloads(messages))
+
+
+def _flat_matches(real: DataFrame) -> DataFrame:
+    """Payloads as flat match records.
 
     The first floor(n / 2) participants form team 1 ('Blue'), the rest team
     2 ('Red').  A side's kills are its participants' kills (missing as 0),
@@ -168,10 +183,7 @@ def normalize_raw_matches(messages: DataFrame, keep_mistyped: bool = True) -> Da
         "data_source": null_s,
         "ingestion_timestamp": F.unix_millis(F.col("timestamp")),
     }
-    source = real_payloads(messages)
-    if not keep_mistyped:
-        source = source.where(~F.col("p._mistyped"))
-    return source.select(
+    return real.select(
         "partition", "offset", *[values[c].alias(c) for c in MATCH_COLUMNS], "timestamp"
     )
 
@@ -179,8 +191,13 @@ def normalize_raw_matches(messages: DataFrame, keep_mistyped: bool = True) -> Da
 def vendor_silver_rows(messages: DataFrame) -> DataFrame:
     """Normalised vendor matches shaped like silver match rows.  Payloads
     with a field of the wrong type are left out (ingest quarantines them)."""
-    norm = normalize_raw_matches(messages, keep_mistyped=False)
-    return norm.select(
+    return accepted_silver_rows(judged_payloads(messages))
+
+
+def accepted_silver_rows(judged: DataFrame) -> DataFrame:
+    """Silver rows of the accepted messages that are not tests."""
+    accepted = _finished(judged.where(F.col("_reason").isNull()))
+    return _flat_matches(accepted.where(~is_test())).select(
         *MATCH_COLUMNS,
         F.col("timestamp").alias("kafka_timestamp"),
         "partition",

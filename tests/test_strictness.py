@@ -29,6 +29,19 @@ def test_only_one_whole_object_is_a_record(spark):
     assert rejected == {i: "malformed" for i in [*range(len(NOT_OBJECTS)), len(values) - 1]}
 
 
+def test_times_are_iso_text(spark):
+    good = {"2024-05-01T10:20:30Z": (10, 20, 30), "2024-05-01T10:20:30+02:00": (8, 20, 30), "2024-05-01T10:20": (10, 20, 0),
+            "2024-05-01": (0, 0, 0), "2024-05-01T10:20:30.5": (10, 20, 30)}
+    bad = ["1700000000", '"1700000000"', '"2024"', '"10:20"', '"2024-13-01"', '""', '"2024-05-01T10:20:30Z x"']
+    values = [f'{{"match_id":"m","started_at":{text}}}' for text in [*(f'"{time}"' for time in good), *bad, "null"]]
+    log = messages(spark, decode.MATCH_TOPIC, values)
+    times = {r.offset: r.t for r in decode.parse_matches(log).select("offset", F.date_format("started_at", "H:m:s").alias("t")).collect()}
+    assert [times[i] for i in range(len(good))] == [":".join(map(str, time)) for time in good.values()]
+    assert all(times[i] is None for i in range(len(good), len(values)))
+    rejected = {r.offset: r.reason for r in decode.quarantine(log).collect()}
+    assert rejected == {i: "malformed" for i in range(len(good), len(values) - 1)}
+
+
 def test_audit_counts_only_whole_objects(spark):
     log = messages(spark, decode.VENDOR_TOPIC, [*NOT_OBJECTS, '{"metadata":{"matchId":"M1"}}'])
     assert tuple(vendor.message_audit(log).first()) == (len(NOT_OBJECTS) + 1, 1, 1)
