@@ -66,6 +66,7 @@ def jobs() -> dict[str, Job]:
         "explode_rosters": players.explode_rosters,
         "champion_pick_rates": players.champion_pick_rates,
         "champion_win_rates": players.champion_win_rates,
+        "role_matchups": players.role_matchups,
         "top_players_by_kda": rankings.top_players_by_kda,
         "top_players_by_win_rate": rankings.top_players_by_win_rate,
         "top_players_by_avg_kda": rankings.top_players_by_avg_kda,
@@ -96,6 +97,7 @@ def jobs() -> dict[str, Job]:
         "serving_role_stats": serving.serving_role_stats,
         "serving_tables_reload": serving.serving_tables_reload,
         "document_export": serving.document_export,
+        "document_load": serving.document_load,
         "ranking_documents": serving.ranking_documents,
         "load_reconciliation": serving.load_reconciliation,
         "csv_export": serving.csv_export,

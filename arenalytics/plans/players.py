@@ -138,3 +138,8 @@ def explode_rosters(spark: SparkSession, root: str) -> DataFrame:
 def champion_win_rates(spark: SparkSession, root: str, min_games: int = 1) -> DataFrame:
     """Games, wins and win rate per champion from box scores."""
     return ops.champion_win_rates(latest_game_rows(spark, root), min_games)
+
+
+def role_matchups(spark: SparkSession, root: str) -> DataFrame:
+    """Win rate of each champion against its opponent in the same position, to prepare picks."""
+    return ops.role_matchups(latest_game_rows(spark, root))

@@ -8,6 +8,8 @@ target given, a fresh folder under the session's shared folder is used.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,10 +20,13 @@ from arenalytics.operators import players as player_ops
 from arenalytics.operators import rankings as ranking_ops
 from arenalytics.operators import vendor as vendor_ops
 from arenalytics.operators.quality import assert_unique
+from arenalytics.plans.families import FAMILIES, analytics_run
 from arenalytics.plans.matches import latest_match_rows
 from arenalytics.plans.players import latest_game_rows, latest_player_rows
-from arenalytics.session import fresh_dir, run_concurrently
+from arenalytics.schemas import MATCH_FEED_SCHEMA
+from arenalytics.session import fresh_dir, materialize, path_exists, run_concurrently
 from arenalytics.sources.sinks import (
+    dataset_exists,
     export_csv,
     publish_messages,
     read_collection,
@@ -31,10 +36,14 @@ from arenalytics.sources.sinks import (
     replace_jdbc_table,
     write_dataset,
 )
-from arenalytics.sources.tables import ACCOUNT_LOOKUPS, HANDLE_REQUESTS, MATCH_INDEX, TOPIC_LOG, read_table
+from arenalytics.sources.tables import (
+    ACCOUNT_LOOKUPS, HANDLE_REQUESTS, MATCH_FEED, MATCH_INDEX, TOPIC_LOG, read_table, table_path,
+)
 
 LOADED_BY = "spark_analytics"
 
+log = logging.getLogger(__name__)
+
 
 def load_table(spark: SparkSession, name: str, rows: DataFrame, target: str | None = None) -> DataFrame:
     """Replace serving table ``name`` under ``target`` with ``rows`` and
@@ -45,7 +54,7 @@ def load_table(spark: SparkSession, name: str, rows: DataFrame, target: str | No
 
 
 def serving_team_rankings_rows(spark: SparkSession, root: str) -> DataFrame:
-    return match_ops.serving_team_rankings(latest_match_rows(spark, root), latest_game_rows(spark, root))
+    return match_ops.serving_team_rankings(materialize(latest_match_rows(spark, root)), latest_game_rows(spark, root))
 
 
 def serving_matches(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -56,7 +65,7 @@ def serving_matches(spark: SparkSession, root: str, target: str | None = None) -
 
 def serving_players(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Load the relational player rows into ``player_analytics``."""
-    rows = player_ops.serving_players(latest_player_rows(spark, root), latest_game_rows(spark, root))
+    rows = player_ops.serving_players(latest_player_rows(spark, root), materialize(latest_game_rows(spark, root)))
     return load_table(spark, "player_analytics", rows, target)
 
 
@@ -77,10 +86,12 @@ def serving_role_stats(spark: SparkSession, root: str, target: str | None = None
 
 
 def serving_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The five relational serving tables, by table name."""
-    matches = latest_match_rows(spark, root)
-    players = latest_player_rows(spark, root)
-    games = latest_game_rows(spark, root)
+    """The five relational serving tables, by table name.  Each feed is
+    deduplicated once and written, since several tables build on it."""
+    matches, players, games = run_concurrently([
+        lambda read=read: materialize(read(spark, root))
+        for read in (latest_match_rows, latest_player_rows, latest_game_rows)
+    ])
     return {
         "matches_analytics": match_ops.serving_matches(matches),
         "player_analytics": player_ops.serving_players(players, games),
@@ -137,6 +148,9 @@ def csv_export(spark: SparkSession, root: str, report: DataFrame | None = None,
     return read_csv_export(spark, target, report.columns)
 
 
+SILVER_KEYS = {"latest_matches": "match_id", "latest_players": "player_id", "latest_games": None}
+
+
 def _with_id_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField("_id", T.StringType())] + list(schema.fields))
 
@@ -146,12 +160,45 @@ def document_export(
     target: str | None = None,
 ) -> DataFrame:
     """Replace a document collection with a dataset (default: the latest
-    version of each match, ``_id`` = match id); return the collection."""
+    version of each match, ``_id`` = match id); return the collection.
+
+    The loaded count is logged.  A missing or empty input loads 0 documents and
+    leaves the collection as it is."""
     if dataset is None:
-        dataset = latest_match_rows(spark, root)
+        found = dataset_exists(spark, table_path(root, MATCH_FEED))
+        dataset = latest_match_rows(spark, root) if found else spark.createDataFrame([], MATCH_FEED_SCHEMA)
     target = target or fresh_dir(spark, "documents")
-    replace_collection(dataset, target, id_column=id_field)
-    return read_collection(spark, target, _with_id_schema(dataset.schema))
+    loaded = replace_collection(dataset, target, id_column=id_field)
+    log.info("%d documents loaded into %s", loaded, target)
+    schema = _with_id_schema(dataset.schema)
+    if not loaded and not path_exists(spark, target):
+        return spark.createDataFrame([], schema)
+    return read_collection(spark, target, schema)
+
+
+def document_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the deduplicated feeds and every analytics view into a document
+    collection each; return ``collection, source_rows, loaded_rows, matched``.
+
+    Each feed is deduplicated once, and the views are built from the result.
+    The loaded rows are counted in the collections after the load."""
+    target = target or fresh_dir(spark, "documents")
+    work = fresh_dir(spark, "analytics")
+    views = analytics_run(spark, root, list(FAMILIES), work, with_family=True).collect()  # one row per view
+    sources = {name: (f"{work}/silver/{name}", key) for name, key in SILVER_KEYS.items()}
+    sources |= {v.view_name: (f"{work}/{v.family}/{v.view_name}", None) for v in views}
+
+    def load(name: str, path: str, key: str | None) -> tuple[str, int, int]:
+        rows = spark.read.parquet(path)
+        expected = rows.count()
+        if not expected:
+            return name, 0, 0
+        replace_collection(rows, f"{target}/{name}", id_column=key)
+        return name, expected, spark.read.text(f"{target}/{name}").count()
+
+    counts = run_concurrently([lambda name=name, at=at: load(name, *at) for name, at in sources.items()])
+    loaded = spark.createDataFrame(counts, "collection string, source_rows long, loaded_rows long")
+    return loaded.withColumn("matched", F.col("source_rows") == F.col("loaded_rows"))
 
 
 def load_reconciliation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -160,8 +207,8 @@ def load_reconciliation(spark: SparkSession, root: str, target: str | None = Non
     from arenalytics.operators.quality import reconcile
 
     target = target or fresh_dir(spark, "documents")
-    sources = {"latest_matches": (latest_match_rows(spark, root), "match_id"),
-               "latest_players": (latest_player_rows(spark, root), "player_id")}
+    sources = {"latest_matches": (materialize(latest_match_rows(spark, root)), "match_id"),
+               "latest_players": (materialize(latest_player_rows(spark, root)), "player_id")}
     run_concurrently([
         (lambda name=name, df=df, key=key: replace_collection(df, f"{target}/{name}", id_column=key))
         for name, (df, key) in sources.items()
@@ -192,7 +239,7 @@ def ranking_documents(spark: SparkSession, root: str, target: str | None = None)
     """Load the KDA top 100, the top 20 per role and the composite ranking
     into three collections, each replaced, with load metadata; keys are
     checked for uniqueness first.  Returns every document read back."""
-    players = latest_player_rows(spark, root)
+    players = materialize(latest_player_rows(spark, root))
     target = target or fresh_dir(spark, "documents")
     null_role = F.lit(None).cast("string")
     collections = {
@@ -238,7 +285,8 @@ def champion_daily_stats(spark: SparkSession, root: str, target: str | None = No
     replaces only the dates it covers.  Returns the written table."""
     df = vendor_ops.champion_daily_stats(read_table(spark, root, TOPIC_LOG))
     target = target or fresh_dir(spark, "champion_daily")
-    write_dataset(df, target, partition_by=["date"], replace_partitions=True)
+    # A day has a row per game mode and champion: one file holds it.
+    write_dataset(df.repartition("date"), target, partition_by=["date"], replace_partitions=True)
     return read_dataset(spark, target, df.schema).select(*df.columns)
 
 

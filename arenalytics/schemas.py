@@ -99,6 +99,7 @@ _SILVER_LINEAGE = [
     ("offset", T.LongType()),
     ("processing_timestamp", T.TimestampType()),
 ]
+MATCH_FEED_SCHEMA = struct_of(MATCH_FIELDS + _SILVER_LINEAGE[:3])
 MATCH_SILVER_SCHEMA = struct_of(
     MATCH_FIELDS + _SILVER_LINEAGE + [("duration_minutes", T.IntegerType()), ("is_completed", T.BooleanType())]
 )

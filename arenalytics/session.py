@@ -97,6 +97,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the file system of ``path`` has it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def delete_on_exit(spark: SparkSession, path: str) -> None:
     """Have the file system delete ``path``, a folder this run has written,
     when the session's JVM ends."""

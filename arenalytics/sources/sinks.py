@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from arenalytics.session import materialize
 
 # Documents keep timestamps to the microsecond (the default JSON format
 # stops at milliseconds).
@@ -54,6 +55,7 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def dataset_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a Parquet dataset."""
     try:
         spark.read.parquet(path).schema
         return True
@@ -102,13 +104,15 @@ def replace_collection(df: DataFrame, path: str, id_column: str | None = None) -
     With ``id_column`` each document gets ``_id`` = that column as text.  An
     empty input leaves the target unchanged and reports 0, so a failed
     upstream job cannot wipe a collection.  Loading the same input twice
-    gives the same collection.
+    gives the same collection.  The rows are computed once, into the shared
+    folder, before the collection is touched.
     """
     if id_column is not None:
         df = df.select(F.col(id_column).cast("string").alias("_id"), *df.columns)
-    if df.isEmpty():
+    ready = materialize(df)
+    if ready.isEmpty():
         return 0
-    return write_dataset(df, path, fmt="json", options={"timestampFormat": DOCUMENT_TIMESTAMP_FORMAT})
+    return write_dataset(ready, path, fmt="json", options={"timestampFormat": DOCUMENT_TIMESTAMP_FORMAT})
 
 
 def read_collection(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

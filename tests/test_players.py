@@ -9,7 +9,7 @@ PLAYER_JOBS = [
     "latest_players", "player_win_rate", "player_kda_metrics", "player_efficiency", "active_players_by_role",
     "team_composition", "player_activity", "role_performance", "serving_role_stats", "nationality_stats",
     "player_summary", "win_rate_distribution", "active_players", "search_players", "serving_players",
-    "game_metrics", "daily_performance_trend", "champion_pick_rates", "champion_win_rates",
+    "game_metrics", "daily_performance_trend", "champion_pick_rates", "champion_win_rates", "role_matchups",
 ]
 RANKING_JOBS = [
     "top_players_by_kda", "top_players_by_win_rate", "top_players_by_avg_kda", "top_players_by_role",

@@ -123,3 +123,21 @@ def test_dataset_audit(spark, small_lake):
     missing = {r.dataset: r for r in quality.dataset_audit(spark, small_lake, fresh_dir(spark, "empty"), run_first=False).collect()}
     assert not any(r.present for r in missing.values())
     assert all(r.rows == 0 for r in missing.values())
+
+
+def test_missing_input_leaves_the_collection(spark, small_lake, caplog):
+    target = fresh_dir(spark, "docs-missing")
+    missing = fresh_dir(spark, "no-lake")
+    assert serving.document_export(spark, missing, target=target).count() == 0
+    with caplog.at_level("INFO"):
+        loaded = serving.document_export(spark, small_lake, target=target).count()
+        assert serving.document_export(spark, missing, target=target).count() == loaded > 0
+    assert [r.args[0] for r in caplog.records if r.name == serving.__name__] == [loaded, 0]
+
+
+def test_document_load_fills_every_collection(spark, small_lake):
+    rows = {r.collection: r for r in serving.document_load(spark, small_lake).collect()}
+    assert all(r.matched for r in rows.values())
+    views = {name for views in families.FAMILIES.values() for name in views}
+    assert set(rows) == views | set(serving.SILVER_KEYS)
+    assert rows["latest_matches"].loaded_rows == matches.latest_match_rows(spark, small_lake).count()
