@@ -51,10 +51,6 @@ def millis_to_ts(ms: str | Column) -> Column:
     return F.when((c != 0) & c.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(c))
 
 
-def ts_to_millis(ts: str | Column) -> Column:
-    return F.unix_millis(col(ts))
-
-
 def whole_minutes(seconds: str | Column) -> Column:
     """Seconds / 60 truncated toward zero, as INT; NULL stays NULL."""
     return (col(seconds).cast("double") / F.lit(60.0)).cast("int")
