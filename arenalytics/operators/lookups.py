@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from arenalytics.operators.dedup import latest_by_key
 from arenalytics.operators.vendor import payloads
+from arenalytics.session import materialize
 
 DEFAULT_TAG = "NA1"
 
@@ -52,16 +53,21 @@ def resolve_handles(handle_requests: DataFrame, account_lookups: DataFrame, defa
     return j.select("request_id", "handle", puuid.alias("puuid"))
 
 
-def first_payloads(messages: DataFrame) -> DataFrame:
-    """One payload text per vendor match id: the earliest message by offset
-    (then partition) among values that are JSON objects."""
-    p = payloads(messages).where(F.col("p.metadata.matchId").isNotNull())
-    w = Window.partitionBy("_mid").orderBy(F.col("offset").asc(), F.col("partition").asc())
+def first_payloads(messages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One payload text per match id of ``wanted``: the earliest message by offset
+    (then partition) among values that are JSON objects.
+
+    Other payloads are dropped before any text is sorted by match.  When
+    ``wanted`` is a written table, Spark knows its size, and if it is small the
+    texts are filtered where they are read.
+    """
+    p = payloads(messages).select(F.col("p.metadata.matchId").alias("match_id"), "offset", "partition", "value_text")
+    w = Window.partitionBy("match_id").orderBy(F.col("offset").asc(), F.col("partition").asc())
     return (
-        p.select(F.col("p.metadata.matchId").alias("_mid"), "offset", "partition", "value_text")
+        p.join(wanted.select("match_id"), "match_id", "left_semi")
         .withColumn("_r", F.row_number().over(w))
         .where("_r = 1")
-        .select(F.col("_mid").alias("match_id"), F.col("value_text").alias("payload"))
+        .select("match_id", F.col("value_text").alias("payload"))
     )
 
 
@@ -81,31 +87,21 @@ def recent_listed_matches(match_index: DataFrame, puuids: DataFrame, count: int
     )
 
 
+def tracked_matches(resolved: DataFrame, match_index: DataFrame, count: int = 20) -> DataFrame:
+    """The recent listed matches of all resolved accounts, written once."""
+    puuids = resolved.where(F.col("puuid").isNotNull()).select("puuid").distinct()
+    return materialize(recent_listed_matches(match_index, puuids, count))
+
+
 def recent_match_history(
     handle_requests: DataFrame, account_lookups: DataFrame, match_index: DataFrame, messages: DataFrame,
     count: int = 20,
 ) -> DataFrame:
     """Payloads of each resolved account's recent listed matches; listed ids
     without a payload are skipped."""
-    resolved = resolve_handles(handle_requests, account_lookups).where(F.col("puuid").isNotNull())
-    puuids = resolved.select("puuid").distinct()
-    recent = recent_listed_matches(match_index, puuids, count)
-    return recent.join(first_payloads(messages), "match_id").select("puuid", "match_id", "played_at", "payload")
-
-
-def match_history_messages(history: DataFrame) -> DataFrame:
-    """One keyed message per distinct match in the collected history."""
-    return history.groupBy("match_id").agg(F.min("payload").alias("value")).select(
-        F.col("match_id").alias("key"), "value"
-    )
+    recent = tracked_matches(resolve_handles(handle_requests, account_lookups), match_index, count)
+    return recent.join(first_payloads(messages, recent), "match_id").select("puuid", "match_id", "played_at", "payload")
 
 
 def unresolved_handles(resolved: DataFrame) -> DataFrame:
     return resolved.where(F.col("puuid").isNull()).select("request_id", "handle")
-
-
-def missing_payloads(match_index: DataFrame, resolved: DataFrame, messages: DataFrame, count: int = 20) -> DataFrame:
-    """Listed recent matches of resolved accounts that have no payload."""
-    puuids = resolved.where(F.col("puuid").isNotNull()).select("puuid").distinct()
-    recent = recent_listed_matches(match_index, puuids, count)
-    return recent.join(first_payloads(messages), "match_id", "left_anti")

@@ -32,8 +32,9 @@ def scan_matches(match_feed: DataFrame) -> DataFrame:
     return match_feed.withColumn("duration_minutes", fractional_minutes("match_duration"))
 
 
-def team_match_rows(matches: DataFrame) -> DataFrame:
+def team_match_rows(matches: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Two rows per finished match, one per side, in a single scan.
+    ``extra`` names further match columns to keep.
 
     ``wins`` is 1 when ``winner_name`` equals the side's name exactly; any
     other winner, NULL included, is a loss.
@@ -48,7 +49,7 @@ def team_match_rows(matches: DataFrame) -> DataFrame:
         )
 
     rows = matches.where(is_finished()).select(
-        "match_id", "winner_name", "match_duration", F.inline(F.array(side(1), side(2)))
+        "match_id", "winner_name", "match_duration", *extra, F.inline(F.array(side(1), side(2)))
     )
     wins = F.coalesce((F.col("winner_name") == F.col("team_name")).cast("int"), F.lit(0))
     return rows.select(
@@ -60,6 +61,7 @@ def team_match_rows(matches: DataFrame) -> DataFrame:
         "total_kills",
         "total_gold",
         "match_duration",
+        *extra,
     )
 
 
@@ -183,40 +185,27 @@ def distinct_teams(matches: DataFrame) -> DataFrame:
 def match_summary(matches: DataFrame) -> DataFrame:
     """One row of key figures.  Distinct counts treat NULL as one value.
 
-    Each distinct count is a group-by (whose group count includes a NULL
-    group) followed by a one-row count; the partial rows are stacked and
-    merged, so no cross join and no multi-distinct expansion is needed.
+    Every match gives its tournament name and both team names as rows of one
+    group-by, so the groups of either kind are the distinct names and the
+    matches are read once.
     """
-    by_tournament = matches.groupBy("tournament_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("match_duration").alias("secs"),
-        F.count("match_duration").alias("timed"),
-    )
-    t = by_tournament.agg(
-        F.sum("n").alias("total_matches"),
-        F.count(F.lit(1)).alias("unique_tournaments"),
-        F.sum("secs").alias("secs"),
-        F.sum("timed").alias("timed"),
-    ).withColumn("unique_teams", F.lit(None).cast("long"))
-    teams = distinct_teams(matches).agg(F.count(F.lit(1)).alias("unique_teams"))
-    teams = teams.select(
-        F.lit(None).cast("long").alias("total_matches"),
-        F.lit(None).cast("long").alias("unique_tournaments"),
-        F.lit(None).cast("long").alias("secs"),
-        F.lit(None).cast("long").alias("timed"),
-        "unique_teams",
+    def name(column: str, is_match: bool) -> F.Column:
+        seconds = F.col("match_duration") if is_match else F.lit(None)
+        return F.struct(
+            F.lit(is_match).alias("is_match"), F.col(column).alias("name"), seconds.cast("long").alias("seconds")
+        )
+
+    names = matches.select(
+        F.inline(F.array(name("tournament_name", True), name("team_1_name", False), name("team_2_name", False)))
     )
-    both = t.unionByName(teams).agg(
-        F.coalesce(F.max("total_matches"), F.lit(0)).alias("total_matches"),
-        F.coalesce(F.max("unique_tournaments"), F.lit(0)).alias("unique_tournaments"),
-        F.coalesce(F.max("unique_teams"), F.lit(0)).alias("unique_teams"),
-        F.try_divide(F.max("secs").cast("double"), F.max("timed").cast("double")).alias("avg_duration_seconds"),
+    groups = names.groupBy("is_match", "name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("seconds").alias("seconds"), F.count("seconds").alias("timed")
     )
-    return both.select(
-        F.col("total_matches").cast("long"),
-        F.col("unique_tournaments").cast("long"),
-        F.col("unique_teams").cast("long"),
-        "avg_duration_seconds",
+    return groups.agg(
+        F.coalesce(F.sum(F.when(F.col("is_match"), F.col("n"))), F.lit(0)).cast("long").alias("total_matches"),
+        F.count_if(F.col("is_match")).alias("unique_tournaments"),
+        F.count_if(~F.col("is_match")).alias("unique_teams"),
+        F.try_divide(F.sum("seconds").cast("double"), F.sum("timed").cast("double")).alias("avg_duration_seconds"),
     )
 
 
@@ -444,11 +433,9 @@ def tournament_standings(matches: DataFrame) -> DataFrame:
     its rank there by win rate, then wins (ties share a rank).  Teams are
     grouped by exact name (NULL names left out); a NULL tournament name is
     its own tournament."""
-    rows = team_match_rows(matches).where(F.col("team_name").isNotNull())
-    tournaments = matches.where(is_finished()).select("match_id", "tournament_name")
+    rows = team_match_rows(matches, ("tournament_name",)).where(F.col("team_name").isNotNull())
     record = (
-        rows.join(tournaments, "match_id")
-        .groupBy("tournament_name", "team_name")
+        rows.groupBy("tournament_name", "team_name")
         .agg(F.count(F.lit(1)).alias("matches"), F.sum("wins").cast("long").alias("wins"),
              F.sum("losses").cast("long").alias("losses"))
         .withColumn("win_rate", (F.col("wins") * 100.0 / F.col("matches")).cast("double"))

@@ -342,33 +342,37 @@ def champion_win_rates(games: DataFrame, min_games: int = 1) -> DataFrame:
 
 
 def role_matchups(games: DataFrame, min_games: int = 1) -> DataFrame:
-    """Record of each champion against the champion in the same position on the
+    """Record of each champion against the champions in the same position on the
     other side, for pairs that met at least ``min_games`` times.
 
-    A position counts in a match when each side filled it with one player whose
-    champion is known.  Grouping by match and position pairs the players without
-    joining the box scores to themselves.
+    Positions compare in lower case.  A side with several players in a position
+    pairs each of them with each opponent there; both sides need a known champion
+    and opposite results.  Equal picks of a match and position are counted before
+    they are gathered, so a gathered list is no longer than there are champions.
     """
-    def of_side(side: int, value: str) -> F.Column:
-        return F.max(F.when(F.col("side") == side, F.col(value)))
-
-    def players_of(side: int) -> F.Column:
-        return F.count_if(F.col("side") == side)
-
-    known = games.where("match_id IS NOT NULL AND position IS NOT NULL AND side IN (1, 2)")
-    lanes = known.groupBy("match_id", "position").agg(
-        players_of(1).alias("_n1"), players_of(2).alias("_n2"),
-        of_side(1, "champion_played").alias("c1"), of_side(2, "champion_played").alias("c2"),
-        of_side(1, "team_result").alias("r1"), of_side(2, "team_result").alias("r2"),
-    ).where("_n1 = 1 AND _n2 = 1 AND c1 IS NOT NULL AND c2 IS NOT NULL")
-    both = F.inline(F.array(
-        F.struct(F.col("c1").alias("champion"), F.col("c2").alias("opponent"), F.col("r1").alias("result")),
-        F.struct(F.col("c2").alias("champion"), F.col("c1").alias("opponent"), F.col("r2").alias("result")),
-    ))
+    known = games.where(
+        "match_id IS NOT NULL AND position IS NOT NULL AND champion_played IS NOT NULL AND side IN (1, 2) "
+        "AND team_result IN ('win', 'loss')"
+    )
+    picks = known.groupBy(
+        "match_id", F.lower("position").alias("position"), "side", F.col("champion_played").alias("champion"),
+        (F.col("team_result") == WIN).alias("won"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    lanes = picks.groupBy("match_id", "position").agg(
+        F.collect_list(F.struct("side", "champion", "won", "n")).alias("picks")
+    )
+
+    def met(pick: F.Column) -> F.Column:
+        others = F.filter("picks", lambda other: (other.side != pick.side) & (other.won != pick.won))
+        return F.transform(others, lambda other: F.struct(
+            pick.champion.alias("champion"), other.champion.alias("opponent"), pick.won.alias("won"),
+            (pick.n * other.n).alias("n"),
+        ))
+
     return (
-        lanes.select("position", both)
+        lanes.select("position", F.inline(F.flatten(F.transform("picks", met))))
         .groupBy("position", "champion", "opponent")
-        .agg(F.count(F.lit(1)).alias("games"), F.count_if(F.col("result") == WIN).alias("wins"))
+        .agg(F.sum("n").alias("games"), F.coalesce(F.sum(F.when(F.col("won"), F.col("n"))), F.lit(0)).alias("wins"))
         .where(F.col("games") >= min_games)
         .withColumn("win_rate", (F.col("wins") * 100.0 / F.col("games")).cast("double"))
     )

@@ -10,7 +10,7 @@ functions inside the row, so no explode or shuffle is needed per match.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenalytics.functions.columns import millis_to_ts, whole_minutes
@@ -278,9 +278,10 @@ def feed_kpis_by_mode(feed: DataFrame) -> DataFrame:
 
 
 def game_mode_distribution(feed: DataFrame) -> DataFrame:
-    """Matches per mode and each mode's share of all feed rows."""
+    """Matches per mode and each mode's share of all feed rows.  The total adds up
+    the modes, so the topic is parsed once."""
     modes = feed.groupBy("game_mode").agg(F.count(F.lit(1)).alias("match_count"))
-    total = feed.agg(F.count(F.lit(1)).alias("_total"))
+    total = modes.agg(F.sum("match_count").alias("_total"))
     return attach_scalar(modes, total).select(
         "game_mode", "match_count", (F.col("match_count") / F.col("_total")).alias("share")
     )
@@ -293,13 +294,16 @@ def duration_histogram(feed: DataFrame, bin_axis: DataFrame, bins: int = 20) ->
     covers [lo + (b-1) w, lo + b w), the last bin closed; when every value
     is equal all rows fall in bin 1.  Only the one-row bounds are broadcast.
     """
-    minutes = feed.select((F.col("game_duration") / 60.0).alias("m"))
-    bounds = minutes.agg(F.min("m").alias("_lo"), F.max("m").alias("_hi"))
+    minutes = feed.groupBy((F.col("game_duration") / 60.0).alias("m")).agg(F.count(F.lit(1)).alias("n"))
+    # The bounds use ``n`` so that Spark keeps it there, and shares one count of
+    # lengths between the bounds and the bins.
+    filled = F.sum("n") > 0
+    bounds = minutes.agg(F.when(filled, F.min("m")).alias("_lo"), F.when(filled, F.max("m")).alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / bins
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("m") - F.col("_lo")) / width) + 1, F.lit(bins))
     ).cast("int")
-    counts = attach_scalar(minutes, bounds).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("match_count"))
+    counts = attach_scalar(minutes, bounds).groupBy(b.alias("bin")).agg(F.sum("n").alias("match_count"))
     axis = attach_scalar(bin_axis, bounds)
     lo, w = F.col("_lo"), (F.col("_hi") - F.col("_lo")) / bins
     return axis.join(counts, "bin", "left").select(
@@ -330,3 +334,43 @@ def champion_daily_stats(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("games_played"),
         F.avg(F.when(F.coalesce(F.col("x.win"), F.lit(False)), 100.0).otherwise(0.0)).alias("avg_win_rate"),
     )
+
+
+def vendor_box_scores(messages: DataFrame) -> DataFrame:
+    """Box scores of identified, real vendor matches, in the columns of the
+    landed box scores; what the payload does not tell is NULL.
+
+    The first message of a match counts, by time and then position in the topic.
+    The first half of the participants is side 1.  Participants without an
+    account id are left out, and one listed twice keeps its first entry.
+    """
+    match_id = F.col("p.metadata.matchId")
+    order = Window.partitionBy("match_id").orderBy("timestamp", "partition", "offset")
+    first = (
+        real_payloads(messages).where(match_id != "")
+        .select(match_id.alias("match_id"), "timestamp", "partition", "offset", F.col("p.info").alias("info"))
+        .withColumn("_r", F.row_number().over(order)).where("_r = 1")
+    )
+    parts = F.col("info.participants")
+    rows = first.select(
+        "match_id", "timestamp", "info.gameStartTimestamp", "info.gameDuration", F.size(parts).alias("_n"),
+        F.col("info.participants.puuid").alias("_accounts"), F.posexplode(parts).alias("_at", "x"),
+    ).where((F.col("x.puuid") != "") & (F.array_position("_accounts", F.col("x.puuid")) == F.col("_at") + 1))
+
+    def stat(name: str) -> Column:
+        return F.coalesce(F.col(f"x.{name}"), F.lit(0)).try_cast("int").alias(name)
+
+    def unknown(name: str, dtype: str = "int") -> Column:
+        return F.lit(None).cast(dtype).alias(name)
+
+    return rows.select(
+        F.col("x.puuid").alias("player_id"), "match_id",
+        millis_to_ts(F.col("gameStartTimestamp")).alias("game_timestamp"),
+        F.col("x.championName").alias("champion_played"), unknown("position", "string"),
+        stat("kills"), stat("deaths"), stat("assists"),
+        *map(unknown, ("cs", "gold_earned", "damage_dealt", "damage_taken", "vision_score")),
+        F.col("gameDuration").try_cast("int").alias("game_duration"),
+        F.when(F.col("x.win"), "win").when(~F.col("x.win"), "loss").alias("team_result"),
+        F.when(F.col("_at") < F.floor(F.col("_n") / 2), 1).otherwise(2).alias("side"),
+        F.unix_millis("timestamp").alias("ingestion_timestamp"),
+    )

@@ -87,6 +87,7 @@ def jobs() -> dict[str, Job]:
         "game_mode_distribution": feeds.game_mode_distribution,
         "duration_histogram": feeds.duration_histogram,
         "message_audit": feeds.message_audit,
+        "vendor_box_scores": feeds.vendor_box_scores,
         "resolve_handles": lookups.resolve_handles,
         "recent_match_history": lookups.recent_match_history,
         # serving, monitoring, checks and runs
@@ -97,7 +98,7 @@ def jobs() -> dict[str, Job]:
         "serving_role_stats": serving.serving_role_stats,
         "serving_tables_reload": serving.serving_tables_reload,
         "document_export": serving.document_export,
-        "document_load": serving.document_load,
+        "document_collections_load": serving.document_collections_load,
         "ranking_documents": serving.ranking_documents,
         "load_reconciliation": serving.load_reconciliation,
         "csv_export": serving.csv_export,
@@ -109,6 +110,7 @@ def jobs() -> dict[str, Job]:
         "backlog_alerts": monitoring.backlog_alerts,
         "duplicate_keys": quality.duplicate_keys,
         "dataset_audit": quality.dataset_audit,
+        "silver_quality_report": quality.silver_quality_report,
         "match_analytics_run": families.match_analytics_run,
         "player_analytics_run": families.player_analytics_run,
         "ranking_analytics_run": families.ranking_analytics_run,

@@ -8,7 +8,7 @@ from arenalytics.operators import dedup
 from arenalytics.operators import players as ops
 from arenalytics.operators.enrich import enrich_players
 from arenalytics.plans.matches import latest_match_rows
-from arenalytics.session import fresh_dir
+from arenalytics.session import fresh_dir, materialize
 from arenalytics.sources.sinks import read_dataset, write_dataset
 from arenalytics.sources.tables import PLAYER_GAMES, PROFILE_FEED, read_table
 
@@ -117,7 +117,10 @@ def serving_players(spark: SparkSession, root: str) -> DataFrame:
 
 def game_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per box score: KDA, per-minute creep score and gold, kill participation."""
-    return ops.game_metrics(latest_game_rows(spark, root))
+    games = latest_game_rows(spark, root).select(
+        "player_id", "match_id", "side", "kills", "deaths", "assists", "cs", "gold_earned", "game_duration"
+    )
+    return ops.game_metrics(materialize(games))
 
 
 def daily_performance_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +130,7 @@ def daily_performance_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def champion_pick_rates(spark: SparkSession, root: str) -> DataFrame:
     """Picks per champion and the share of matches it appears in."""
-    return ops.champion_pick_rates(latest_game_rows(spark, root))
+    return ops.champion_pick_rates(materialize(latest_game_rows(spark, root).select("match_id", "champion_played")))
 
 
 def explode_rosters(spark: SparkSession, root: str) -> DataFrame:

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from arenalytics.functions.columns import utc_date
 from arenalytics.operators import dedup
 from arenalytics.operators.quality import duplicate_keys as duplicate_key_rows
+from arenalytics.operators.quality import field_quality
 from arenalytics.plans.families import FAMILIES, NEEDS, Silver, analytics_run
 from arenalytics.session import fresh_dir, run_concurrently
 from arenalytics.sources.tables import MATCH_FEED, PLAYER_GAMES, PROFILE_FEED, read_table
@@ -20,6 +23,18 @@ def duplicate_keys(spark: SparkSession, root: str, table: str = MATCH_FEED, keys
     return duplicate_key_rows(read_table(spark, root, table), keys)
 
 
+def silver_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Missing and unexpected values per field and UTC day of arrival, over every row
+    of the match, profile and box-score tables, old versions and copies included."""
+    arrival = {
+        MATCH_FEED: utc_date("kafka_timestamp"),
+        PROFILE_FEED: utc_date("kafka_timestamp"),
+        PLAYER_GAMES: utc_date(F.timestamp_millis("ingestion_timestamp")),
+    }
+    matches, profiles, games = (field_quality(read_table(spark, root, name), name, day) for name, day in arrival.items())
+    return matches.union(profiles).union(games)
+
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("dataset", T.StringType()),

@@ -148,9 +148,6 @@ def csv_export(spark: SparkSession, root: str, report: DataFrame | None = None,
     return read_csv_export(spark, target, report.columns)
 
 
-SILVER_KEYS = {"latest_matches": "match_id", "latest_players": "player_id", "latest_games": None}
-
-
 def _with_id_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField("_id", T.StringType())] + list(schema.fields))
 
@@ -176,16 +173,18 @@ def document_export(
     return read_collection(spark, target, schema)
 
 
-def document_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Load the deduplicated feeds and every analytics view into a document
-    collection each; return ``collection, source_rows, loaded_rows, matched``.
+def document_collections_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the latest matches and players and every analytics view into a document
+    collection each; return ``collection, source_rows, loaded_rows, ok``.
 
-    Each feed is deduplicated once, and the views are built from the result.
-    The loaded rows are counted in the collections after the load."""
+    Each feed is deduplicated once, and the views are built from the result.  The
+    loaded rows are counted in the collections after the load.  An empty source
+    loads nothing and leaves its collection as it is."""
     target = target or fresh_dir(spark, "documents")
     work = fresh_dir(spark, "analytics")
     views = analytics_run(spark, root, list(FAMILIES), work, with_family=True).collect()  # one row per view
-    sources = {name: (f"{work}/silver/{name}", key) for name, key in SILVER_KEYS.items()}
+    sources = {"matches": (f"{work}/silver/latest_matches", "match_id"),
+               "players": (f"{work}/silver/latest_players", "player_id")}
     sources |= {v.view_name: (f"{work}/{v.family}/{v.view_name}", None) for v in views}
 
     def load(name: str, path: str, key: str | None) -> tuple[str, int, int]:
@@ -198,7 +197,7 @@ def document_load(spark: SparkSession, root: str, target: str | None = None) ->
 
     counts = run_concurrently([lambda name=name, at=at: load(name, *at) for name, at in sources.items()])
     loaded = spark.createDataFrame(counts, "collection string, source_rows long, loaded_rows long")
-    return loaded.withColumn("matched", F.col("source_rows") == F.col("loaded_rows"))
+    return loaded.withColumn("ok", F.col("source_rows") == F.col("loaded_rows"))
 
 
 def load_reconciliation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -311,14 +310,15 @@ def match_history_collect(spark: SparkSession, root: str, target: str | dict[str
     accounts = read_table(spark, root, ACCOUNT_LOOKUPS)
     index = read_table(spark, root, MATCH_INDEX)
     log = read_table(spark, root, TOPIC_LOG)
-    history = lookup_ops.recent_match_history(requests, accounts, index, log)
-    msgs = lookup_ops.match_history_messages(history)
     out = fresh_dir(spark, "match_history")
-    resolved = lookup_ops.resolve_handles(requests, accounts)
+    resolved = materialize(lookup_ops.resolve_handles(requests, accounts))
+    recent = lookup_ops.tracked_matches(resolved, index)
+    found = materialize(lookup_ops.first_payloads(log, recent))
+    msgs = found.select(F.col("match_id").alias("key"), F.col("payload").alias("value"))
     destination = target if isinstance(target, dict) else (target or f"{out}/messages")
     run_concurrently([
         lambda: write_dataset(lookup_ops.unresolved_handles(resolved), f"{out}/unresolved_handles"),
-        lambda: write_dataset(lookup_ops.missing_payloads(index, resolved, log), f"{out}/missing_payloads"),
+        lambda: write_dataset(recent.join(found, "match_id", "left_anti"), f"{out}/missing_payloads"),
         lambda: publish_messages(msgs, destination),
     ])
     if isinstance(destination, dict):

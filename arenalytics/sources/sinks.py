@@ -112,7 +112,7 @@ def replace_collection(df: DataFrame, path: str, id_column: str | None = None) -
     ready = materialize(df)
     if ready.isEmpty():
         return 0
-    return write_dataset(ready, path, fmt="json", options={"timestampFormat": DOCUMENT_TIMESTAMP_FORMAT})
+    return write_dataset(ready, path, fmt="json", options={"timestampFormat": DOCUMENT_TIMESTAMP_FORMAT, "ignoreNullFields": "false"})
 
 
 def read_collection(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

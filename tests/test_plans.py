@@ -3,7 +3,7 @@ filtered, and no ranking of all rows runs in a single task."""
 
 import pytest
 
-from arenalytics.plans import feeds, matches, players, rankings
+from arenalytics.plans import feeds, lookups, matches, players, rankings
 
 
 def plan_of(df) -> str:
@@ -49,3 +49,20 @@ def test_single_task_only_for_partition_totals(spark, small_lake, module, name):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             assert "_pid" in lines[i + 1], f"{name}: single-partition exchange over row data"
+
+
+@pytest.mark.parametrize("module,name", [(matches, "match_summary"), (matches, "tournament_standings"),
+                                         (feeds, "game_mode_distribution"), (feeds, "duration_histogram")])
+def test_feed_is_read_once(spark, small_lake, module, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shared steps then show before the run
+    try:
+        plan = plan_of(getattr(module, name)(spark, small_lake))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len([line for line in plan.splitlines() if "FileScan parquet" in line and "/stage-" not in line]) <= 1
+
+
+def test_unwanted_payloads_are_dropped_before_the_shuffle(spark, small_lake):
+    plan = plan_of(lookups.recent_match_history(spark, small_lake))
+    above, _, below = plan.partition("LeftSemi")
+    assert "Window" in above and "Exchange hashpartitioning" not in below.split("FileScan parquet")[0]

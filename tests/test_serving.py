@@ -135,9 +135,9 @@ def test_missing_input_leaves_the_collection(spark, small_lake, caplog):
     assert [r.args[0] for r in caplog.records if r.name == serving.__name__] == [loaded, 0]
 
 
-def test_document_load_fills_every_collection(spark, small_lake):
-    rows = {r.collection: r for r in serving.document_load(spark, small_lake).collect()}
-    assert all(r.matched for r in rows.values())
+def test_document_collections_load_fills_every_collection(spark, small_lake):
+    rows = {r.collection: r for r in serving.document_collections_load(spark, small_lake).collect()}
+    assert all(r.ok for r in rows.values())
     views = {name for views in families.FAMILIES.values() for name in views}
-    assert set(rows) == views | set(serving.SILVER_KEYS)
-    assert rows["latest_matches"].loaded_rows == matches.latest_match_rows(spark, small_lake).count()
+    assert set(rows) == views | {"matches", "players"}
+    assert rows["matches"].loaded_rows == matches.latest_match_rows(spark, small_lake).count()
