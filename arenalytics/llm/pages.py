@@ -28,6 +28,7 @@ from arenalytics.llm.text import slices
 
 MIN_PAGES = 5  # of a host that share an element before it counts as template
 MIN_SHARE = 0.1  # of all pages of the host
+HOST_SHARES = 64  # tasks that the pages of one host are dealt to
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL
@@ -232,8 +233,12 @@ def extract_main_text(
 ) -> DataFrame:
     """``pages`` without the HTML, with the main text as ``text_col``."""
     templates = site_templates(pages, min_pages, min_share, url_col, html_col)
-    rows = pages.withColumn("_host", host_of(F.col(url_col))).join(
-        templates.withColumnRenamed("host", "_host").hint("shuffle_hash"), "_host", "left"
+    # The pages of a host are dealt to many tasks in turn, each with a copy of its template.
+    shares = F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))).alias("_share")
+    copies = templates.select(F.col("host").alias("_host"), "template", shares)
+    share = F.pmod(F.monotonically_increasing_id(), F.lit(HOST_SHARES)).cast("int")
+    rows = pages.withColumns({"_host": host_of(F.col(url_col)), "_share": share}).join(
+        copies.hint("shuffle_hash"), ["_host", "_share"], "left"
     )
     kept = [column for column in pages.columns if column != html_col]
     schema = pages.select(*kept).schema.add(text_col, "string")
