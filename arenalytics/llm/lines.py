@@ -7,12 +7,13 @@ round ranks them by twice as many lines, from the rank of the suffix and that of
 the one as many lines further on.  Suffixes with the same rank are an interval of
 the suffix array with that many lines in common.
 
-Only runs of ``min_words`` words or more count as repeated.  The shortest such
-run at a line lies between two powers of two, so two overlapping ranks name it,
-and equal names are one interval.  Its first place in the corpus keeps the run;
-the others lose it.  Runs that overlap add up to the maximal repeated run.  A
-line that no other line equals ends every run, so only repeated lines are sorted,
-and a suffix drops out once its rank is its own.
+Only runs of ``min_words`` words or more count as repeated.  Compared are the
+shortest such run that starts at each line and the shortest that ends there: any
+longer run is the union of those inside it, up to its last line.  The length of a
+run lies between two powers of two, so two overlapping ranks name it, and equal
+names are one interval.  Its first place in the corpus keeps the run; the others
+lose it.  A line that no other line equals ends every run, so only repeated lines
+are sorted, and a suffix drops out once its rank is its own.
 
 Cases: NULL and empty texts have no lines and stay as they are; blank lines are
 skipped in comparisons and go with the run around them; repeated rows are copies,
@@ -39,12 +40,16 @@ MIN_WORDS = 50
 
 def _line_table(docs: DataFrame, min_words: int) -> DataFrame:
     """One row per line with a word: ``id``, ``at`` (its number among them),
-    ``line`` (hash) and ``span`` (lines from here that hold ``min_words`` words;
-    0 where the document ends before)."""
+    ``line`` (hash), ``span`` (lines from here that hold ``min_words`` words; 0
+    where the document ends before) and ``reach``.
+
+    The runs from here that are the shortest up to their last line have ``span``
+    to ``reach`` lines: without this line they hold fewer than ``min_words``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids, ats, lines, spans = [], [], [], []
+            ids, ats, lines, spans, reaches = [], [], [], [], []
             for number, text in enumerate(texts_of(batch.column(1))):
                 rows = [line for line in map(bytes.strip, text.split(b"\n")) if line]
                 ends = np.cumsum([0, *(len(row.split()) for row in rows)])
@@ -53,18 +58,23 @@ def _line_table(docs: DataFrame, min_words: int) -> DataFrame:
                 ids.append(np.full(len(rows), number))
                 ats.append(at)
                 lines.append(np.fromiter(map(xxh3_64_intdigest, rows), np.uint64, len(rows)))
-                spans.append(np.where(last < len(ends), last - at, 0))
+                span = np.where(last < len(ends), last - at, 0)
+                # The next line's run ends one line after the longest of these.
+                reach = np.append(last[1:], len(ends))[: len(rows)] - 1 - at
+                spans.append(span)
+                reaches.append(np.where(span > 0, np.maximum(span, reach), 0))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(np.concatenate(ids))),
                     pa.array(np.concatenate(ats), pa.int32()),
                     pa.array(np.concatenate(lines).view(np.int64)),
                     pa.array(np.concatenate(spans), pa.int32()),
+                    pa.array(np.concatenate(reaches), pa.int32()),
                 ],
-                names=["id", "at", "line", "span"],
+                names=["id", "at", "line", "span", "reach"],
             )
 
-    return docs.mapInArrow(run, "id long, at int, line long, span int")
+    return docs.mapInArrow(run, "id long, at int, line long, span int, reach int")
 
 
 def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
@@ -76,7 +86,7 @@ def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     counts = suffixes.groupBy(*keys).agg(F.count("id").alias("n")).where("n > 1")
     ranks = exclusive_prefix_sums(counts, [(key, True) for key in keys], ["n"])
     ranks = ranks.select(*keys, F.col("_before_n").alias("_rank"))
-    return materialize(suffixes.join(ranks, keys).select("id", "at", "span", F.col("_rank").alias("rank")))
+    return materialize(suffixes.join(ranks, keys).select("id", "at", "span", "reach", F.col("_rank").alias("rank")))
 
 
 def _pairs(suffixes: DataFrame, ranked: DataFrame, step: F.Column) -> DataFrame:
@@ -90,12 +100,14 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "do
     word from 0) and ``span`` (number of lines)."""
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     lines = materialize(_line_table(source, min_words))
-    longest = lines.agg(F.max("span")).first()[0] or 0
+    longest = lines.agg(F.max("reach")).first()[0] or 0
     ranked = _ranked(lines, ["line"])
     size, found = 1, []
     while size <= longest:
         # Runs of at least ``size`` and less than twice as many lines.
-        due = ranked.where((F.col("span") >= size) & (F.col("span") < 2 * size))
+        due = ranked.where((F.col("reach") >= size) & (F.col("span") < 2 * size))
+        spans = F.sequence(F.greatest("span", F.lit(size)), F.least("reach", F.lit(2 * size - 1)))
+        due = due.select("id", "at", "rank", F.explode(spans).alias("span"))
         runs = _pairs(due, ranked, F.col("span") - size)
         interval = ["span", "rank", "next"]
         first = runs.groupBy(*interval).agg(F.min(F.struct("id", "at")).alias("first"), F.count("id").alias("n"))
@@ -131,7 +143,7 @@ def remove_repeated_lines(
     """``docs`` with later copies of repeated line runs taken out of the text, and
     the number of lines removed from each."""
     runs = repeated_runs(docs, min_words, id_col, text_col)
-    # One entry per removed stretch start; a document has no more than its lines.
+    # At most one entry per first line and one per last line of a run.
     per_doc = runs.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("at", "span")).alias("_runs"))
     joined = docs.join(per_doc.hint("shuffle_hash"), F.col(id_col) == F.col("_id"), "left").select(*docs.columns, "_runs")
     names = [*docs.columns, removed_col]

@@ -82,6 +82,29 @@ def test_repeated_runs_go_and_every_line_stays_somewhere(docs, texts, empty):
     assert lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_repeated_runs_go_up_to_their_last_line(spark):
+    # Made-up lines of uneven length; every longest match with an earlier place counts.
+    rng = random.Random(2)
+    pool = [prose(rng, n) for n in (60, 10, 1, 2, 3, 30, 25, 49, 7, 1, 12, 50)]
+    stock = [rng.choice(pool) for _ in range(60)]
+    docs = [[pool[0], pool[1]], [pool[0], pool[1]], ["only here", pool[0], pool[1], "and here"], [pool[2]] * 130]
+    for _ in range(30):
+        start = rng.randrange(50)
+        docs.append([prose(rng, 2), *stock[start : start + rng.randint(1, 10)], prose(rng, 2), *rng.choices(pool, k=3)])
+    places = [(i, at) for i, doc in enumerate(docs) for at in range(len(doc))]
+    gone = set()
+    for n, (b, j) in enumerate(places):
+        for a, i in places[:n]:
+            size = 0
+            while i + size < len(docs[a]) and j + size < len(docs[b]) and docs[a][i + size] == docs[b][j + size]:
+                size += 1
+            if sum(len(line.split()) for line in docs[b][j : j + size]) >= 50:
+                gone |= {(b, j + k) for k in range(size)}
+    df = spark.createDataFrame([(i, "\n".join(doc)) for i, doc in enumerate(docs)], "doc_id long, text string")
+    got = {row.doc_id: row.text for row in lines.remove_repeated_lines(df).collect()}
+    assert got == {i: "\n".join(line for at, line in enumerate(doc) if (i, at) not in gone) for i, doc in enumerate(docs)}
+
+
 def test_nearest_neighbours_are_exact(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(300, 16)).astype(np.float32)
