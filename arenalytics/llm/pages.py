@@ -1,16 +1,18 @@
 """Main text of web pages by removing what a site repeats.
 
-Every element of a page is hashed with all it contains.  Spark counts on how many
-pages of a host each hash occurs; what many pages of a host share is its template
-and is deleted with everything inside.  Navigation, adverts, forms and the like
-that differ from page to page are recognised by their elements and class names.
-When a page marks its article, only the article is searched for text, and its
-paragraphs and headings are never taken for a template: sites publish one text
-under several addresses.
+Every element of a page is hashed with all it contains.  Spark counts beside how
+many different texts of a host each hash occurs; what several texts share is the
+template of the site and is deleted with everything inside.  Sites publish one
+text under several addresses, so pages with equal text count once.  Navigation,
+adverts, forms and the like that differ from page to page are recognised by their
+elements and class names.  When a
+page marks its article, only the article is searched for text, and its paragraphs
+and headings are never taken for a template.
 
 Cases: NULL and empty pages give an empty text; unclosed and stray tags are
 accepted; pages without a host share one; repeated rows are extracted one by
-one and count as pages of their host.
+one; where most pages of a host hold one article, boxes on them that are shorter
+than the paragraphs directly in the article are template too.
 """
 
 from __future__ import annotations
@@ -25,10 +27,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from arenalytics.llm.text import slices
+from arenalytics.session import materialize
 
-MIN_PAGES = 5  # of a host that share an element before it counts as template
-MIN_SHARE = 0.1  # of all pages of the host
-HOST_SHARES = 64  # tasks that the pages of one host are dealt to
+MIN_PAGES = 5  # with different texts that share an element before it counts as template
+MIN_SHARE = 0.1  # of all texts of the host
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL
@@ -44,7 +46,7 @@ INLINE = frozenset(
 )
 ARTICLE = frozenset("article main".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split()) | INLINE | ARTICLE
-# Elements, and words in class, id and role names, that hold no main text.
+# Elements, and class, id and role names, that hold no main text.
 BOILERPLATE = frozenset("nav footer aside form button select dialog menu object audio video canvas".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner popup modal overlay cookie cookies "
@@ -66,23 +68,34 @@ ENDS_PARAGRAPH = frozenset(
 class Element:
     """An element with its children: texts and further elements."""
 
-    __slots__ = ("tag", "children", "boilerplate", "hash")
+    __slots__ = ("tag", "children", "boilerplate", "hash", "size", "linked")
 
     def __init__(self, tag: str, boilerplate: bool = False):
         self.tag = tag
         self.children: list[str | Element] = []
         self.boilerplate = boilerplate
         self.hash = 0
+        self.size = 0  # characters outside boilerplate
+        self.linked = 0  # those in links
 
     def seal(self) -> None:
-        """Hash the element with all it contains."""
+        """Hash and measure the element with all it contains."""
         parts = [self.tag]
         for child in self.children:
-            parts.append(" ".join(child.split()) if isinstance(child, str) else f"<{child.hash}>")
+            if isinstance(child, str):
+                parts.append(" ".join(child.split()))
+                self.size += len(parts[-1])
+            else:
+                parts.append(f"<{child.hash}>")
+                if not child.boilerplate:
+                    self.size += child.size
+                    self.linked += child.linked
+        if self.tag == "a":
+            self.linked = self.size
         self.hash = xxh3_64_intdigest("\x00".join(parts).encode("utf-8", "replace")) - 2**63
 
 
-def _is_boilerplate(tag: str, attributes: str) -> bool:
+def _boilerplate(tag: str, attributes: str) -> bool:
     if tag in BOILERPLATE:
         return True
     if not attributes or tag in ("html", "body"):
@@ -126,7 +139,7 @@ def parse(html: str) -> Element:
                 close_to(depth)
             elif tag in CLOSES and (depth := innermost(CLOSES[tag])) > innermost({"ul", "ol", "dl", "table", "select"}):
                 close_to(depth)
-            element = Element(tag, _is_boilerplate(tag, attributes))
+            element = Element(tag, _boilerplate(tag, attributes))
             stack[-1].children.append(element)
             if not attributes.endswith("/"):
                 stack.append(element)
@@ -157,20 +170,40 @@ def _content(root: Element) -> tuple[list[Element], bool]:
     return (articles, True) if articles else ([root], False)
 
 
-def template_candidates(root: Element) -> set[int]:
-    """Hashes of the elements that a site may repeat."""
+def _own_prose(articles: list[Element]) -> int:
+    """Characters of the paragraphs and headings directly in marked articles."""
+    total, waiting = 0, list(articles)
+    while waiting:
+        for child in waiting.pop().children:
+            if isinstance(child, str):
+                total += len(child.strip())
+            elif child.tag in ARTICLE:
+                waiting.append(child)
+            elif child.tag in PROSE:
+                total += child.size
+    return total
+
+
+def template_candidates(root: Element) -> dict[int, bool]:
+    """Hashes of the elements that a site may repeat, and whether each is a box
+    beside longer paragraphs of a marked article."""
     roots, marked = _content(root)
-    found, waiting = set(), list(roots)
+    prose = _own_prose(roots) if marked else 0
+    found, waiting = {}, list(roots)
     while waiting:
         element = waiting.pop()
         if element.boilerplate or not element.children:
             continue
-        if element.tag not in (PROSE if marked else INLINE | {"", "html", "body"}):
-            found.add(element.hash)
+        if _may_repeat(element, marked):
+            found[element.hash] = element.size < prose
         waiting += [child for child in element.children if isinstance(child, Element)]
     return found
 
 
+def _may_repeat(element: Element, marked: bool) -> bool:
+    return element.tag not in (PROSE if marked else INLINE | {"", "html", "body"})
+
+
 def main_text(root: Element, template: set[int]) -> str:
     """Text outside boilerplate and template, one space between blocks."""
     roots, marked = _content(root)
@@ -180,7 +213,7 @@ def main_text(root: Element, template: set[int]) -> str:
         node = waiting.pop()
         if isinstance(node, str):
             pieces.append(node)
-        elif not node.boilerplate and not (node.hash in template and node.tag not in (PROSE if marked else ())):
+        elif not node.boilerplate and not (node.hash in template and _may_repeat(node, marked)):
             if not marked and node.tag == "header":
                 continue
             if node.tag in INLINE:
@@ -197,49 +230,61 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def site_templates(
-    pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE, url_col: str = "url", html_col: str = "html"
-) -> DataFrame:
-    """Hashes of the elements that many pages of a host share: ``host`` and
-    ``template``, an array.
-
-    A page has few elements and each of these is on a fixed share of the pages,
-    so the array of a host stays about as small as a page.
-    """
+def _page_elements(pages: DataFrame) -> DataFrame:
+    """One row per page of ``pages`` (its host, its key, its HTML) without a
+    ``hash``, and one per element that its site may repeat; ``content`` is a hash
+    of the text of the page."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            hosts, hashes = [], []
-            for host, html in zip(*(column.to_pylist() for column in batch.columns)):
-                found = [None, *template_candidates(parse(html or ""))]  # None counts the page itself
-                hosts += [host] * len(found)
-                hashes += found
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64())], names=["host", "hash"])
-
-    elements = pages.select(host_of(F.col(url_col)).alias("host"), html_col).mapInArrow(run, "host string, hash long")
-    counts = elements.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where((F.col("n") >= min_pages))
-    hosts = counts.where("hash IS NULL").select("host", F.col("n").alias("pages"))
-    shared = counts.where("hash IS NOT NULL").join(hosts, "host").where(F.col("n") >= F.col("pages") * min_share)
-    return shared.groupBy("host").agg(F.collect_list("hash").alias("template"))
+            rows, contents, hashes, boxes = [], [], [], []
+            for row, html in enumerate(batch.column(2).to_pylist()):
+                root = parse(html or "")
+                found = {None: False, **template_candidates(root)}
+                content = xxh3_64_intdigest(main_text(root, set()).encode("utf-8", "replace")) - 2**63
+                rows += [row] * len(found)
+                contents += [content] * len(found)
+                hashes += found.keys()
+                boxes += found.values()
+            places = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(places), batch.column(1).take(places),
+                    pa.array(contents, pa.int64()), pa.array(hashes, pa.int64()), pa.array(boxes, pa.bool_()),
+                ],
+                names=["host", "page", "content", "hash", "box"],
+            )
+
+    return pages.mapInArrow(run, "host string, page long, content long, hash long, box boolean")
+
+
+def site_templates(elements: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """``host`` and ``hash`` of the elements that several texts of a host share."""
+    # Equal texts are counted first, so that each has one vote.
+    texts = elements.groupBy("host", "hash", "content").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("box").cast("long")).alias("boxes")
+    )
+    counts = texts.groupBy("host", "hash").agg(
+        F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n"), F.sum("boxes").alias("boxes")
+    ).where(F.col("n") >= min_pages)
+    hosts = counts.where("hash IS NULL").select("host", F.col("n").alias("pages"), (F.col("texts") * MIN_SHARE).alias("least"))
+    on_most = (F.col("boxes") >= min_pages) & (2 * F.col("boxes") > F.col("pages"))
+    shared = counts.where("hash IS NOT NULL").join(hosts, "host").where((F.col("texts") >= F.greatest("least", F.lit(min_pages))) | on_most)
+    return shared.select("host", "hash")
 
 
 def extract_main_text(
-    pages: DataFrame,
-    min_pages: int = MIN_PAGES,
-    min_share: float = MIN_SHARE,
-    url_col: str = "url",
-    html_col: str = "html",
-    text_col: str = "main_text",
+    pages: DataFrame, min_pages: int = MIN_PAGES, url_col: str = "url", html_col: str = "html", text_col: str = "main_text"
 ) -> DataFrame:
     """``pages`` without the HTML, with the main text as ``text_col``."""
-    templates = site_templates(pages, min_pages, min_share, url_col, html_col)
-    # The pages of a host are dealt to many tasks in turn, each with a copy of its template.
-    shares = F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))).alias("_share")
-    copies = templates.select(F.col("host").alias("_host"), "template", shares)
-    share = F.pmod(F.monotonically_increasing_id(), F.lit(HOST_SHARES)).cast("int")
-    rows = pages.withColumns({"_host": host_of(F.col(url_col)), "_share": share}).join(
-        copies.hint("shuffle_hash"), ["_host", "_share"], "left"
+    keys = {"_host": host_of(F.col(url_col)), "_page": F.xxhash64(html_col)}
+    elements = materialize(_page_elements(pages.withColumns(keys).select(*keys, html_col)))
+    # No page gets more hashes than it has elements, however many its site repeats.
+    templates = (
+        elements.where("hash IS NOT NULL").join(site_templates(elements, min_pages), ["host", "hash"])
+        .groupBy(F.col("host").alias("_host"), F.col("page").alias("_page")).agg(F.collect_set("hash").alias("_template"))
     )
+    rows = pages.withColumns(keys).join(templates.hint("shuffle_hash"), ["_host", "_page"], "left")
     kept = [column for column in pages.columns if column != html_col]
     schema = pages.select(*kept).schema.add(text_col, "string")
 
@@ -251,4 +296,4 @@ def extract_main_text(
             ]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], names=[*kept, text_col])
 
-    return rows.select(*kept, html_col, "template").mapInArrow(run, schema)
+    return rows.select(*kept, html_col, "_template").mapInArrow(run, schema)

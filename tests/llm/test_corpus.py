@@ -218,6 +218,19 @@ def test_main_text_drops_what_a_site_repeats(spark):
     assert got == {i: "A & B Same text here. More bold" for i in range(8)} | {20: "", 21: "", 22: "Alone here"}
 
 
+def main_texts(spark, bodies):
+    """Main texts of made-up pages of one host."""
+    rows = [(i, f"http://host.example/{i}", body) for i, body in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [row.main_text for row in pages.extract_main_text(df).orderBy("page_id").collect()]
+
+
+def test_copies_of_an_article_keep_its_text(spark):
+    copies = ["<article><div class=entry><p>One text</p></div></article>"] * 5 + ["<div><p>Unmarked text</p></div>"] * 5
+    others = [f"<article><div><p>Text {i}</p></div><div>Our shop</div></article>" for i in range(40)]
+    assert main_texts(spark, copies + others) == ["One text"] * 5 + ["Unmarked text"] * 5 + [f"Text {i}" for i in range(40)]
+
+
 def test_quality_figures(docs, texts, empty):
     for row in quality.repetition_profiles(docs).collect():
         text = texts[row.doc_id]
