@@ -5,7 +5,7 @@ many different texts of a host each hash occurs; what several texts share is the
 template of the site and is deleted with everything inside.  Sites publish one
 text under several addresses, so pages with equal text count once.  Navigation,
 adverts, forms and the like that differ from page to page are recognised by their
-elements and class names.  When a
+elements and class names, which never discard the longest marked article.  When a
 page marks its article, only the article is searched for text, and its paragraphs
 and headings are never taken for a template.
 
@@ -52,8 +52,13 @@ BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner popup modal overlay cookie cookies "
     "consent notice newsletter subscribe subscription signup login nav navbar navigation menu breadcrumb breadcrumbs "
     "sidebar aside footer masthead share sharing social related recommended comment comments disqus replies "
-    "pagination pager toolbar widget search complementary contentinfo".split()
+    "pagination pager toolbar widget search complementary contentinfo "
+    "user-comments reader-comments comments-area comments-section comment-list comment-form comment-respond "
+    "site-footer page-footer site-nav main-nav main-menu main-navigation site-navigation nav-menu nav-links "
+    "cookie-banner cookie-notice cookie-consent newsletter-signup share-buttons social-share social-links "
+    "related-posts related-articles ad-container ad-banner ad-slot".split()
 )
+NAMED, ALWAYS = 1, 2  # boilerplate by a name or as a form around it, which an article inside outweighs, or in any case
 # Elements whose start ends an open element of the same list.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -70,7 +75,7 @@ class Element:
 
     __slots__ = ("tag", "children", "boilerplate", "hash", "size", "linked")
 
-    def __init__(self, tag: str, boilerplate: bool = False):
+    def __init__(self, tag: str, boilerplate: int = 0):
         self.tag = tag
         self.children: list[str | Element] = []
         self.boilerplate = boilerplate
@@ -95,23 +100,32 @@ class Element:
         self.hash = xxh3_64_intdigest("\x00".join(parts).encode("utf-8", "replace")) - 2**63
 
 
-def _boilerplate(tag: str, attributes: str) -> bool:
+def _boilerplate(tag: str, attributes: str) -> int:
     if tag in BOILERPLATE:
-        return True
+        return NAMED if tag == "form" else ALWAYS
     if not attributes or tag in ("html", "body"):
-        return False
-    words = " ".join(filter(None, (part for found in NAMES.findall(attributes) for part in found)))
-    return not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", words.lower())) or bool(HIDDEN.search(attributes))
+        return 0
+    if HIDDEN.search(attributes):
+        return ALWAYS
+    names = " ".join(filter(None, (part for found in NAMES.findall(attributes) for part in found)))
+    return 0 if BOILERPLATE_NAMES.isdisjoint(names.lower().replace("_", "-").split()) else NAMED
 
 
 def parse(html: str) -> Element:
     """The element tree of a page, every element sealed."""
     root = Element("")
     stack = [root]
+    longest, around = 0, []  # marked article, with the elements around it
 
     def close_to(depth: int) -> None:
+        nonlocal longest, around
         while len(stack) > depth:
-            stack.pop().seal()
+            element = stack.pop()
+            element.seal()
+            if element.tag in ARTICLE and element.size > longest:
+                path = [*stack, element]
+                if all(outer.boilerplate != ALWAYS for outer in path):
+                    longest, around = element.size, path
 
     def innermost(tags: set[str] | frozenset[str]) -> int:
         """Depth of the innermost open element among ``tags``, 0 if none."""
@@ -147,6 +161,8 @@ def parse(html: str) -> Element:
         stack[-1].children.append(unescape(html[at:]))
     close_to(1)
     root.seal()
+    for element in around:
+        element.boilerplate = 0
     return root
 
 

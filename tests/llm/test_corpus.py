@@ -231,6 +231,18 @@ def test_copies_of_an_article_keep_its_text(spark):
     assert main_texts(spark, copies + others) == ["One text"] * 5 + ["Unmarked text"] * 5 + [f"Text {i}" for i in range(40)]
 
 
+def test_names_around_an_article_do_not_discard_it(spark):
+    bodies = [
+        "<div class='content has-sidebar'><article><p>Text</p></article></div>",
+        "<main class='no-comments'><p>Text</p></main>",
+        "<main><article class='post social'><p>Text</p></article><div class=social>Share</div></main>",
+        "<div class=widget><article><p>Text</p></article></div><div class=related><article>More</article></div>",
+        "<div class='content has-sidebar'><p>Text</p></div>",
+    ]
+    assert main_texts(spark, bodies[:4]) == ["Text"] * 4
+    assert main_texts(spark, bodies[4:]) == ["Text"]
+
+
 def test_quality_figures(docs, texts, empty):
     for row in quality.repetition_profiles(docs).collect():
         text = texts[row.doc_id]
