@@ -30,7 +30,6 @@ from arenalytics.llm.text import slices
 from arenalytics.session import materialize
 
 MIN_PAGES = 5  # with different texts that share an element before it counts as template
-MIN_SHARE = 0.1  # of all texts of the host
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL
@@ -46,6 +45,8 @@ INLINE = frozenset(
 )
 ARTICLE = frozenset("article main".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split()) | INLINE | ARTICLE
+# Parts of lists and tables: "Yes" or "10" in many of them is no template.
+ITEMS = frozenset("li dt dd caption thead tbody tfoot tr td th".split())
 # Elements, and class, id and role names, that hold no main text.
 BOILERPLATE = frozenset("nav footer aside form button select dialog menu object audio video canvas".split())
 BOILERPLATE_NAMES = frozenset(
@@ -217,6 +218,8 @@ def template_candidates(root: Element) -> dict[int, bool]:
 
 
 def _may_repeat(element: Element, marked: bool) -> bool:
+    if element.tag in ITEMS:  # entries of a menu are links and nothing else
+        return not marked and 0 < element.size == element.linked
     return element.tag not in (PROSE if marked else INLINE | {"", "html", "body"})
 
 
@@ -283,9 +286,9 @@ def site_templates(elements: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
     counts = texts.groupBy("host", "hash").agg(
         F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n"), F.sum("boxes").alias("boxes")
     ).where(F.col("n") >= min_pages)
-    hosts = counts.where("hash IS NULL").select("host", F.col("n").alias("pages"), (F.col("texts") * MIN_SHARE).alias("least"))
+    hosts = counts.where("hash IS NULL").select("host", F.col("n").alias("pages"))
     on_most = (F.col("boxes") >= min_pages) & (2 * F.col("boxes") > F.col("pages"))
-    shared = counts.where("hash IS NOT NULL").join(hosts, "host").where((F.col("texts") >= F.greatest("least", F.lit(min_pages))) | on_most)
+    shared = counts.where("hash IS NOT NULL").join(hosts, "host").where((F.col("texts") >= min_pages) | on_most)
     return shared.select("host", "hash")
 
 

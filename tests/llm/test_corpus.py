@@ -243,6 +243,14 @@ def test_names_around_an_article_do_not_discard_it(spark):
     assert main_texts(spark, bodies[4:]) == ["Text"]
 
 
+def test_boxes_of_a_section_go_on_hosts_of_any_size(spark):
+    def page(i):
+        box = "<div>Our shop</div>" if i < 6 else ""
+        return f"<article><p>Text {i}</p><table><tr><td>10</td></tr><tr><td>{i}</td></tr></table>{box}</article>"
+
+    assert main_texts(spark, map(page, range(100))) == [f"Text {i} 10 {i}" for i in range(100)]
+
+
 def test_quality_figures(docs, texts, empty):
     for row in quality.repetition_profiles(docs).collect():
         text = texts[row.doc_id]
