@@ -2,9 +2,10 @@
 
 Insults are often written so that filters miss them: ``1d10t``, ``s t u p i d``,
 ``looooser``.  Such a word is read as the output of a noisy channel.  Each of its
-characters may stand for a few letters, which gives a lattice of spellings, and a
-Viterbi search finds the likeliest one under a model of letter triples counted
-over the whole corpus.  A classifier then scores the restored words.
+characters may stand for a few letters, and each space or mark between them may
+end a word or mean nothing.  This gives a lattice of spellings, and a Viterbi
+search finds the likeliest one under a model of letter triples counted over the
+whole corpus.  A classifier then scores the restored words.
 
 The classifier looks at whole words and at word beginnings, which also catches
 inflected forms.  Spark counts in how many labelled documents each occurs; those
@@ -46,7 +47,8 @@ LEET = {
 MAX_DISGUISED = 40  # characters; longer mixtures of letters and digits are codes, not words
 EDGES = re.compile(r"^[^\w@$]+|[^\w@$]+$")
 SYMBOL_RUN = re.compile(r"^[@$]{2,}|[@$]{2,}$")
-LONG_RUN = re.compile(r"(.)\1\1")
+LONG_RUN = re.compile(r"(.)\1\1+")
+PLACE = re.compile(r"([^ ])(?: ?\1)*| ")  # equal characters, spaced or not, or a gap
 
 # Letter codes of the model: 0 between words, 1 to 26 for a to z, 27 for others.
 SIZE = 28
@@ -86,29 +88,38 @@ class Restorer:
         self.cost = (-np.log(smoothed / smoothed.sum(axis=2, keepdims=True))).tolist()
 
     def _lattice(self, word: str) -> list[tuple[str, ...]]:
-        """Per place, the letters it may stand for; a run of equal letters is one
-        letter or two."""
+        """Per place, what it may stand for; a run of equal letters is one letter
+        or two, and a gap is a word break or nothing."""
         places: list[tuple[str, ...]] = []
-        for run in re.finditer(r"(.)\1*", word):
+        for run in PLACE.finditer(word):
             char = run.group(1)
+            if char is None:
+                places.append(("", " "))
+                continue
             letters = tuple(LEET.get(char, char))
-            length = len(run.group())
+            length = run.group().count(char)
             places.append(letters)
             if length == 2:
+                if " " in run.group():
+                    places.append(("", " "))
                 places.append(letters)
             elif length > 2:
                 places.append(("", *letters))
         return places
 
     def decode(self, word: str) -> str:
-        """The likeliest restored spelling of one word."""
+        """The likeliest restored spelling of a word with gaps, as one word or several."""
         best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
         for letters in self._lattice(word):
             step: dict[tuple[int, int], tuple[float, str]] = {}
             for (before, last), (cost, text) in best.items():
                 for letter in letters:
-                    if letter:
-                        code = ord(letter) - 96 if "a" <= letter <= "z" else 27
+                    if letter > "\x7f":  # the model counts its bytes
+                        more = len(letter.encode("utf-8", "replace")) - 2
+                        total = cost + self.cost[before][last][27] + self.cost[last][27][27] + more * self.cost[27][27][27]
+                        state = (27, 27)
+                    elif letter:
+                        code = ord(letter) - 96 if "a" <= letter <= "z" else 0
                         state, total = (last, code), cost + self.cost[before][last][code]
                     else:
                         state, total = (before, last), cost
@@ -118,14 +129,16 @@ class Restorer:
         return min((cost + self.cost[before][last][0], text) for (before, last), (cost, text) in best.items())[1]
 
     def restore(self, word: str) -> str:
-        """Lower-case word without punctuation around it, decoded if disguised."""
+        """Lower-case word without punctuation around it, decoded if disguised,
+        which may give several words."""
         word = SYMBOL_RUN.sub("", EDGES.sub("", word.lower()))
         if word.isalpha() and not LONG_RUN.search(word):
             return word
-        if len(word) <= MAX_DISGUISED and any(map(str.isalpha, word)) or LONG_RUN.search(word[:MAX_DISGUISED]):
-            plain = "".join(char for char in word if char.isalnum() or char in LEET)
-            if plain and not plain.isdigit() and len(plain) <= MAX_DISGUISED:
-                return self.decode(plain)
+        if any(map(str.isalpha, word)) or LONG_RUN.search(word):
+            parts = "".join(char if char.isalnum() or char in LEET else " " for char in word).split()
+            longest = max(map(len, parts), default=0)
+            if 0 < longest <= MAX_DISGUISED and not "".join(parts).isdigit():
+                return self.decode(" ".join(parts))
         return word
 
 
@@ -147,7 +160,8 @@ class Reader:
         self.known: dict[bytes, tuple] = {}
 
     def _look_up(self, word: bytes) -> tuple:
-        features = features_of(self.restorer.restore(word.decode("utf-8", "replace")))
+        restored = self.restorer.restore(word.decode("utf-8", "replace")).split()
+        features = {feature: None for part in restored for feature in features_of(part)}
         if self.wanted is None:
             return tuple(features)
         return tuple(self.wanted[feature] for feature in features if feature in self.wanted)
@@ -170,17 +184,16 @@ class Reader:
 
 
 def spaced_words(words: list[bytes]) -> set[bytes]:
-    """Words written letter by letter: joined runs of three or more single characters."""
-    found, start = set(), None
-    if sum(len(word) == 1 for word in words) < 3:
-        return found
-    for at, word in enumerate([*words, b"  "]):
-        if len(word) == 1:
-            start = at if start is None else start
-        else:
-            if start is not None and at - start >= 3:
-                found.add(b"".join(words[start:at]))
-            start = None
+    """Words written letter by letter: runs of three or more single characters,
+    with the spaces between them."""
+    single = {word for word in set(words) if len(word) == 1 or len(word) < 5 and len(word.decode("utf-8", "replace")) == 1}
+    places = [at for at, word in enumerate(words) if word in single] if single else []
+    found, start = set(), 0
+    for end in range(1, len(places) + 1):
+        if end == len(places) or places[end] != places[end - 1] + 1:
+            if end - start >= 3:
+                found.add(b" ".join(words[places[start] : places[end - 1] + 1]))
+            start = end
     return found
 
 

@@ -296,6 +296,21 @@ def test_toxicity_finds_disguised_insults(spark, empty):
     assert toxicity.train(empty, labels) is None
 
 
+def test_words_are_found_between_spaced_letters_and_marks():
+    # Made-up text with mild insults.
+    rng = random.Random(4)
+    text = " ".join(prose(rng, 20) + " you stupid idiot or a lazy étui" for _ in range(200)).encode()
+    code = np.frombuffer(b" " + text.translate(toxicity.CODES) + b"\0", np.uint8) % 32
+    counts = np.zeros((toxicity.SIZE,) * 3)
+    np.add.at(counts, (code[:-2], code[1:-1], code[2:]), 1)
+    reader = toxicity.Reader(counts)
+    for disguised, words in {
+        "a s t u p i d": ["stupid"], "s t u p i d i d i o t": ["stupid", "idiot"], "é t u i": ["étui"],
+        "lazy/stupid": ["lazy", "stupid"], "s.t.u.p.i.d": ["stupid"], "s t u u u u p 1 d": ["stupid"],
+    }.items():
+        assert {f"{word} " for word in words} <= reader.read(disguised.encode()), disguised
+
+
 def test_checksums_of_pieces(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     for row in packing.token_pieces(docs, path).withColumn("crc", F.crc32("token_ids")).collect():
