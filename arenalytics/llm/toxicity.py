@@ -136,7 +136,8 @@ class Restorer:
             return word
         if any(map(str.isalpha, word)) or LONG_RUN.search(word):
             parts = "".join(char if char.isalnum() or char in LEET else " " for char in word).split()
-            longest = max(map(len, parts), default=0)
+            # Letters that are only repeated do not make a word long.
+            longest = max((len(LONG_RUN.sub(r"\1\1", part)) for part in parts), default=0)
             if 0 < longest <= MAX_DISGUISED and not "".join(parts).isdigit():
                 return self.decode(" ".join(parts))
         return word

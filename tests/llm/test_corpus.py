@@ -307,6 +307,7 @@ def test_words_are_found_between_spaced_letters_and_marks():
     for disguised, words in {
         "a s t u p i d": ["stupid"], "s t u p i d i d i o t": ["stupid", "idiot"], "é t u i": ["étui"],
         "lazy/stupid": ["lazy", "stupid"], "s.t.u.p.i.d": ["stupid"], "s t u u u u p 1 d": ["stupid"],
+        "st" + 50 * "u" + "pid": ["stupid"],
     }.items():
         assert {f"{word} " for word in words} <= reader.read(disguised.encode()), disguised
 
