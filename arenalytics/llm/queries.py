@@ -5,13 +5,18 @@ Every job is ``job(spark, lake_root) -> DataFrame`` and covers its whole table.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalytics.llm import licenses, lines, mixing, neighbours, packing, pages, quality, token_counts, toxicity
+from arenalytics.llm import (
+    licenses, lines, mixing, neighbours, packing, pages, quality, token_counts, toxicity, vector_codes, web_archives,
+)
 from arenalytics.llm.near_duplicates import near_duplicate_groups as near_duplicates_of
+from arenalytics.operators.joins import null_safe_join
+from arenalytics.session import delete_on_exit, fresh_dir, materialize
 from arenalytics.sources.tables import read_table
 
 
@@ -89,3 +94,27 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every web page as a record of WARC archives, described from what is read back."""
+    folder = fresh_dir(spark, "web_archives")
+    index = web_archives.write_archives(read_table(spark, root, "pages"), folder)
+    delete_on_exit(spark, folder)
+    records = web_archives.described_records(web_archives.read_records(index, folder))
+    return records.select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"), "url",
+    )
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Eight-byte codes of all vectors, their errors, and the error of each label."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, root, "embeddings"), keep=["label"])
+    codes = materialize(codes)
+    numbers = ",".join(str(x) for book in books for entry in book.tolist() for x in entry)
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = F.lit(hashlib.sha256(numbers.encode()).hexdigest())
+    return null_safe_join(codes, by_label, ["label"]).select(
+        "vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256")
+    )
