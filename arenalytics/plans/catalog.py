@@ -20,6 +20,7 @@ def jobs() -> dict[str, Job]:
         "bronze_archive": streams.bronze_archive,
         "stream_dedup": streams.stream_dedup,
         "live_feed_kpis": streams.live_feed_kpis,
+        "live_team_records": streams.live_team_records,
         "parse_matches": feeds.parse_matches,
         "parse_players": feeds.parse_players,
         "quarantine_corrupt_messages": feeds.quarantine_corrupt_messages,
@@ -48,6 +49,8 @@ def jobs() -> dict[str, Job]:
         "team_head_to_head": matches.team_head_to_head,
         "patch_statistics": matches.patch_statistics,
         "tournament_standings": matches.tournament_standings,
+        "team_ratings": matches.team_ratings,
+        "match_outcome_forecast": matches.match_outcome_forecast,
         # players and rankings
         "player_win_rate": players.player_win_rate,
         "player_kda_metrics": players.player_kda_metrics,

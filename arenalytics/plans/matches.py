@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from arenalytics.operators import dedup
+from arenalytics.operators import dedup, forecasts, ratings
 from arenalytics.operators import matches as ops
 from arenalytics.operators.enrich import enrich_matches
 from arenalytics.session import fresh_dir
@@ -150,3 +152,15 @@ def patch_statistics(spark: SparkSession, root: str) -> DataFrame:
 def tournament_standings(spark: SparkSession, root: str) -> DataFrame:
     """Each team's record and rank within each tournament."""
     return ops.tournament_standings(latest_match_rows(spark, root))
+
+
+def team_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Rating of each team from its results, weighed by the strength of its opponents."""
+    return ratings.team_ratings(latest_match_rows(spark, root))
+
+
+def match_outcome_forecast(
+    spark: SparkSession, root: str, cutoff: datetime = datetime(2024, 11, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Chance of team 1 to win each match from ``cutoff`` on, learnt from earlier matches."""
+    return forecasts.match_outcome_forecast(latest_match_rows(spark, root), cutoff)
