@@ -6,7 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arenalytics.plans import families, feeds, lookups, matches, monitoring, players, quality, rankings, serving, streams
+from arenalytics.plans import (
+    families, feeds, lookups, matches, monitoring, players, quality, rankings, rebuild, serving, streams, updates,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -29,6 +31,7 @@ def jobs() -> dict[str, Job]:
         "scan_matches": matches.scan_matches,
         "latest_matches": matches.latest_matches,
         "latest_players": players.latest_players,
+        "latest_tables_update": updates.latest_tables_update,
         # matches and teams
         "matches_by_status": matches.matches_by_status,
         "avg_duration_by_status": matches.avg_duration_by_status,
@@ -108,6 +111,7 @@ def jobs() -> dict[str, Job]:
         "publish_keyed_json": serving.publish_keyed_json,
         "champion_daily_stats": serving.champion_daily_stats,
         "match_history_collect": serving.match_history_collect,
+        "ingest_progress_log": streams.ingest_progress_log,
         "batch_row_counts": monitoring.batch_row_counts,
         "progress_report": monitoring.progress_report,
         "backlog_alerts": monitoring.backlog_alerts,
@@ -118,4 +122,5 @@ def jobs() -> dict[str, Job]:
         "player_analytics_run": families.player_analytics_run,
         "ranking_analytics_run": families.ranking_analytics_run,
         "analytics_all_run": families.analytics_all_run,
+        "lake_rebuild": rebuild.lake_rebuild,
     }
