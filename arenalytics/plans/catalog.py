@@ -54,6 +54,7 @@ def jobs() -> dict[str, Job]:
         "tournament_standings": matches.tournament_standings,
         "team_ratings": matches.team_ratings,
         "match_outcome_forecast": matches.match_outcome_forecast,
+        "duration_percentiles": matches.duration_percentiles,
         # players and rankings
         "player_win_rate": players.player_win_rate,
         "player_kda_metrics": players.player_kda_metrics,
@@ -104,6 +105,7 @@ def jobs() -> dict[str, Job]:
         "serving_role_stats": serving.serving_role_stats,
         "serving_tables_reload": serving.serving_tables_reload,
         "document_export": serving.document_export,
+        "document_sync": updates.document_sync,
         "document_collections_load": serving.document_collections_load,
         "ranking_documents": serving.ranking_documents,
         "load_reconciliation": serving.load_reconciliation,

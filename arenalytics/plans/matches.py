@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arenalytics.operators import dedup, forecasts, ratings
+from arenalytics.operators import dedup, durations, forecasts, ratings
 from arenalytics.operators import matches as ops
 from arenalytics.operators.enrich import enrich_matches
 from arenalytics.session import fresh_dir
@@ -164,3 +164,13 @@ def match_outcome_forecast(
 ) -> DataFrame:
     """Chance of team 1 to win each match from ``cutoff`` on, learnt from earlier matches."""
     return forecasts.match_outcome_forecast(latest_match_rows(spark, root), cutoff)
+
+
+def duration_percentiles(
+    spark: SparkSession, root: str, window_days: tuple[int, ...] = (1, 7, 28), target: str | None = None
+) -> DataFrame:
+    """Median and 95th percentile of match durations over windows of days, from hourly summaries written to ``target``."""
+    hours = durations.hourly_durations(latest_match_rows(spark, root))
+    target = target or fresh_dir(spark, "hourly_durations")
+    write_dataset(hours, target)
+    return durations.duration_percentiles(read_dataset(spark, target, hours.schema), window_days)

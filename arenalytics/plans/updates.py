@@ -1,4 +1,4 @@
-"""Latest match and player tables, brought up to date one monthly load at a time."""
+"""Latest tables and document collections that are brought up to date rather than rebuilt."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalytics.functions.columns import utc_date
+from arenalytics.operators.dedup import latest_by_key
 from arenalytics.session import fresh_dir, run_concurrently
+from arenalytics.sources.documents import DocumentCollection, documents, synchronise
 from arenalytics.sources.latest import PARTS, LatestTable
 from arenalytics.sources.tables import MATCH_FEED, PROFILE_FEED, read_table
 
@@ -46,3 +48,25 @@ def latest_tables_update(spark: SparkSession, root: str, out: str | None = None,
 
     changes = run_concurrently([lambda table=table: update(*table) for table in TABLES])
     return spark.createDataFrame([row for rows in changes for row in rows], REPORT_SCHEMA)
+
+
+COLLECTIONS = {"matches": (MATCH_FEED, "match_id"), "players": (PROFILE_FEED, "player_id")}
+
+
+def latest_documents(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The latest version of each match or player as a document."""
+    source, key = COLLECTIONS[name]
+    return documents(latest_by_key(read_table(spark, root, source), [key]), key)
+
+
+def document_sync(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Bring the match and player collections under ``target`` up to date by writing only documents that differ; return every difference."""
+    target = target or fresh_dir(spark, "documents")
+
+    def sync(name: str) -> DataFrame:
+        source = latest_documents(spark, root, name)
+        found = synchronise(source, DocumentCollection(spark, f"{target}/{name}", source.schema))
+        return found.select(F.lit(name).alias("collection"), "*")
+
+    matches, players = run_concurrently([lambda name=name: sync(name) for name in COLLECTIONS])
+    return matches.union(players)
