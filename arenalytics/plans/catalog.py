@@ -96,6 +96,7 @@ def jobs() -> dict[str, Job]:
         "message_audit": feeds.message_audit,
         "vendor_box_scores": feeds.vendor_box_scores,
         "resolve_handles": lookups.resolve_handles,
+        "handle_suggestions": lookups.handle_suggestions,
         "recent_match_history": lookups.recent_match_history,
         # serving, monitoring, checks and runs
         "serving_matches": serving.serving_matches,

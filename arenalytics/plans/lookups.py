@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arenalytics.operators import lookups as ops
+from arenalytics.operators import suggestions
 from arenalytics.sources.tables import ACCOUNT_LOOKUPS, HANDLE_REQUESTS, MATCH_INDEX, TOPIC_LOG, read_table
 
 
@@ -22,3 +23,10 @@ def recent_match_history(spark: SparkSession, root: str, count: int = 20) -> Dat
         read_table(spark, root, TOPIC_LOG),
         count,
     )
+
+
+def handle_suggestions(spark: SparkSession, root: str, max_distance: int = 2, max_suggestions: int = 5) -> DataFrame:
+    """The nearest accounts of each requested handle that matches no account."""
+    return suggestions.handle_suggestions(
+        read_table(spark, root, HANDLE_REQUESTS), read_table(spark, root, ACCOUNT_LOOKUPS), max_distance, max_suggestions
+    )

@@ -9,6 +9,7 @@ target given, a fresh folder under the session's shared folder is used.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,8 @@ from arenalytics.sources.tables import (
 )
 
 LOADED_BY = "spark_analytics"
+# What the analytics views group by; views of players have one row per player.
+VIEW_KEY_COLUMNS = ("match_date", "tournament_name", "team_id", "team_name", "role", "nationality", "status")
 
 log = logging.getLogger(__name__)
 
@@ -173,6 +176,14 @@ def document_export(
     return read_collection(spark, target, schema)
 
 
+def view_documents(view: DataFrame) -> DataFrame:
+    """Rows of an analytics view as documents.  ``_id`` lists the values of the view's
+    key, so that a reload gives every document the id it had."""
+    columns = ("player_id",) if "player_id" in view.columns else VIEW_KEY_COLUMNS
+    values = [F.col(c).cast("string") for c in columns if c in view.columns]
+    return view.select(F.to_json(F.array(*values)).alias("_id"), "*")
+
+
 def document_collections_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Load the latest matches and players and every analytics view into a document
     collection each; return ``collection, source_rows, loaded_rows, ok``.
@@ -192,7 +203,7 @@ def document_collections_load(spark: SparkSession, root: str, target: str | None
         expected = rows.count()
         if not expected:
             return name, 0, 0
-        replace_collection(rows, f"{target}/{name}", id_column=key)
+        replace_collection(rows if key else view_documents(rows), f"{target}/{name}", id_column=key)
         return name, expected, spark.read.text(f"{target}/{name}").count()
 
     counts = run_concurrently([lambda name=name, at=at: load(name, *at) for name, at in sources.items()])
@@ -276,7 +287,8 @@ def ranking_documents(spark: SparkSession, root: str, target: str | None = None)
         (lambda name=name, docs=docs, keys=keys: load(name, docs, keys))
         for name, (docs, keys) in collections.items()
     ])
-    return read_collection(spark, f"{target}/*", DOCUMENT_SCHEMA)
+    found = [read_collection(spark, f"{target}/{name}", DOCUMENT_SCHEMA) for name in collections if path_exists(spark, f"{target}/{name}")]
+    return reduce(DataFrame.unionByName, found, spark.createDataFrame([], DOCUMENT_SCHEMA))
 
 
 def champion_daily_stats(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -9,18 +9,20 @@ timestamp, then partition, offset), drops the groups that an earlier batch
 has written within the last hour of broker time, and writes the rest to a
 folder of its own batch.  A batch that is repeated after a failure replaces its
 folder, so nothing is lost or doubled.  What has been seen is read from the
-output itself; the filter on broker time reaches the Parquet scan, so a batch
-reads about one hour of keys.
+output itself, but only from folders whose newest message is within that hour, so
+a batch reads about one hour of keys.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arenalytics.functions.messages import raw_text
 from arenalytics.operators import decode
+from arenalytics.sources.versions import VersionedTable
 from arenalytics.streaming.ingest import Trigger
 
 COPY_WINDOW = "1 hour"
@@ -62,17 +64,27 @@ def start_stream_dedup(messages: DataFrame, out: str, trigger: Trigger = Trigger
                        window: str = COPY_WINDOW) -> StreamingQuery:
     """Append match messages without redeliveries to ``out/deduplicated``."""
     target = f"{out}/deduplicated"
+    # Newest broker time of each batch, so that only folders within the window are opened.
+    times = VersionedTable(messages.sparkSession, f"{out}/batch_times")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = first_arrivals(batch)
-        if batch_id > 0:
-            oldest = batch.agg(F.min("timestamp")).first()[0]
-            seen = batch.sparkSession.read.schema(batch.withColumn("batch", F.lit(0).cast("long")).schema).parquet(target)
-            seen = seen.where(F.col("batch") < batch_id)
-            if oldest is not None:
-                seen = seen.where(F.col("timestamp") >= F.lit(oldest) - F.expr(f"INTERVAL {window}"))
-            rows = not_seen(rows, seen, window)
-        rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        spark, batch = batch.sparkSession, batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows, earlier = first_arrivals(batch), times.read(before=batch_id)
+            micros = F.unix_micros("timestamp")
+            oldest, newest = batch.agg(F.min(micros), F.max(micros)).first()
+            if earlier is not None and oldest is not None:
+                within = F.timestamp_micros("newest") >= F.timestamp_micros(F.lit(oldest)) - F.expr(f"INTERVAL {window}")
+                near = earlier.where(within).select("batch").collect()
+                if near:
+                    seen = spark.read.schema(batch.schema).parquet(*[f"{target}/batch={row.batch}" for row in near])
+                    rows = not_seen(rows, seen, window)
+            rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+            if newest is not None:
+                time = spark.createDataFrame([(batch_id, newest)], "batch long, newest long")
+                times.write((time if earlier is None else earlier.union(time)).coalesce(1), batch_id)
+        finally:
+            batch.unpersist()
 
     writer = message_keys(messages).writeStream.foreachBatch(write).queryName("stream_dedup")
     return trigger.apply(writer.option("checkpointLocation", f"{out}/_checkpoints/stream_dedup")).start()

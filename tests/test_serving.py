@@ -136,7 +136,16 @@ def test_missing_input_leaves_the_collection(spark, small_lake, caplog):
 
 
 def test_document_collections_load_fills_every_collection(spark, small_lake):
-    rows = {r.collection: r for r in serving.document_collections_load(spark, small_lake).collect()}
+    target = fresh_dir(spark, "documents")
+    rows = {r.collection: r for r in serving.document_collections_load(spark, small_lake, target).collect()}
+    ids = {name: sorted(r[0] for r in spark.read.json(f"{target}/{name}").select("_id").collect()) for name in rows if rows[name].loaded_rows}
+    assert all(len(set(found)) == rows[name].loaded_rows for name, found in ids.items())
+    # The collections of the leaderboards share names with these, but not their folder's other documents.
+    assert {r.collection for r in serving.ranking_documents(spark, small_lake, target).select("collection").distinct().collect()} == {
+        "top_players_by_kda", "player_rankings_by_role", "composite_player_rankings"
+    }
+    serving.document_collections_load(spark, small_lake, target)
+    assert ids == {name: sorted(r[0] for r in spark.read.json(f"{target}/{name}").select("_id").collect()) for name in ids}
     assert all(r.ok for r in rows.values())
     views = {name for views in families.FAMILIES.values() for name in views}
     assert set(rows) == views | {"matches", "players"}
