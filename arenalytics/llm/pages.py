@@ -3,23 +3,29 @@
 Every element of a page is hashed with all it contains.  Spark counts beside how
 many different texts of a host each hash occurs; what several texts share is the
 template of the site and is deleted with everything inside.  Sites publish one
-text under several addresses, so pages with equal text count once.  Navigation,
-adverts, forms and the like that differ from page to page are recognised by their
-elements and class names, which never discard the longest marked article.  When a
-page marks its article, only the article is searched for text, and its paragraphs
-and headings are never taken for a template.
+text under several addresses, so pages with equal text count once.  A repeated
+heading, paragraph, list or table between texts of the page's own stays: recipes
+share the heading "Ingredients".
+
+Navigation, adverts, forms and the like that differ from page to page are recognised
+by their elements and class names.  These never discard the longest marked article nor, on
+pages without one, an element that holds most of the text, such as a form around it.  Where the
+marked articles hold at least half of the text that is left, only they count, and their
+paragraphs and headings are never taken for a template.
 
 Cases: NULL and empty pages give an empty text; unclosed and stray tags are
 accepted; pages without a host share one; repeated rows are extracted one by
-one; where most pages of a host hold one article, boxes on them that are shorter
-than the paragraphs directly in the article are template too.
+one; other columns stay as they are.  The time to read a page grows with its length,
+whatever its tags.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,35 +37,48 @@ from arenalytics.session import materialize
 
 MIN_PAGES = 5  # with different texts that share an element before it counts as template
 
+# A tag never reaches past the next "<" outside quotes, so broken tags cost no more than others.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*+"|'[^']*+')*+)>""", re.DOTALL
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/"'<>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style textarea title noscript iframe template svg math".split())
+RAW = frozenset("script style textarea title noscript iframe template svg annotation".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var wbr br".split()
+    "small span strike strong sub sup time tt u var wbr br "
+    "math semantics mi mn mo ms mtext mrow mstyle msup msub msubsup mfrac msqrt mroot mover munder mpadded mfenced".split()
 )
 ARTICLE = frozenset("article main".split())
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split()) | INLINE | ARTICLE
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset("p blockquote pre".split()) | INLINE | ARTICLE
+# What a text itself may repeat from page to page between its own sentences.
+PASSAGES = HEADINGS | frozenset("p blockquote pre ul ol dl table".split())
 # Parts of lists and tables: "Yes" or "10" in many of them is no template.
 ITEMS = frozenset("li dt dd caption thead tbody tfoot tr td th".split())
 # Elements, and class, id and role names, that hold no main text.
 BOILERPLATE = frozenset("nav footer aside form button select dialog menu object audio video canvas".split())
 BOILERPLATE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner popup modal overlay cookie cookies "
+    "banner popup modal overlay cookie cookies "
     "consent notice newsletter subscribe subscription signup login nav navbar navigation menu breadcrumb breadcrumbs "
-    "sidebar aside footer masthead share sharing social related recommended comment comments disqus replies "
+    "sidebar aside footer masthead share sharing social related recommended "
     "pagination pager toolbar widget search complementary contentinfo "
-    "user-comments reader-comments comments-area comments-section comment-list comment-form comment-respond "
     "site-footer page-footer site-nav main-nav main-menu main-navigation site-navigation nav-menu nav-links "
     "cookie-banner cookie-notice cookie-consent newsletter-signup share-buttons social-share social-links "
-    "related-posts related-articles ad-container ad-banner ad-slot".split()
+    "related-posts related-articles".split()
+)
+# Texts of readers and advertisers.
+FOREIGN_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo ad-container ad-banner ad-slot "
+    "comment comments disqus replies user-comments reader-comments comments-area comments-section comment-list "
+    "comment-form comment-respond".split()
 )
-NAMED, ALWAYS = 1, 2  # boilerplate by a name or as a form around it, which an article inside outweighs, or in any case
+# Boilerplate by a name or as a form around it, which an article inside or most of the page's text outweighs; foreign
+# texts, which only an article outweighs, since they can be longer than the main text; and boilerplate in any case.
+NAMED, FOREIGN, ALWAYS = 1, 2, 3
+RAW_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in RAW}
 # Elements whose start ends an open element of the same list.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -74,15 +93,17 @@ ENDS_PARAGRAPH = frozenset(
 class Element:
     """An element with its children: texts and further elements."""
 
-    __slots__ = ("tag", "children", "boilerplate", "hash", "size", "linked")
+    __slots__ = ("tag", "parent", "children", "boilerplate", "hash", "size", "linked", "held")
 
-    def __init__(self, tag: str, boilerplate: int = 0):
+    def __init__(self, tag: str, boilerplate: int = 0, parent: Element | None = None):
         self.tag = tag
+        self.parent = parent
         self.children: list[str | Element] = []
         self.boilerplate = boilerplate
         self.hash = 0
         self.size = 0  # characters outside boilerplate
         self.linked = 0  # those in links
+        self.held = 0  # characters outside what is boilerplate in any case
 
     def seal(self) -> None:
         """Hash and measure the element with all it contains."""
@@ -91,11 +112,14 @@ class Element:
             if isinstance(child, str):
                 parts.append(" ".join(child.split()))
                 self.size += len(parts[-1])
+                self.held += len(parts[-1])
             else:
                 parts.append(f"<{child.hash}>")
                 if not child.boilerplate:
                     self.size += child.size
                     self.linked += child.linked
+                if child.boilerplate < FOREIGN:
+                    self.held += child.held
         if self.tag == "a":
             self.linked = self.size
         self.hash = xxh3_64_intdigest("\x00".join(parts).encode("utf-8", "replace")) - 2**63
@@ -106,31 +130,36 @@ def _boilerplate(tag: str, attributes: str) -> int:
         return NAMED if tag == "form" else ALWAYS
     if not attributes or tag in ("html", "body"):
         return 0
-    if HIDDEN.search(attributes):
+    values = {name.lower(): a or b or c for name, a, b, c in reversed(ATTRIBUTE.findall(attributes))}
+    if "hidden" in values or HIDDEN_STYLE.search(values.get("style", "")):
         return ALWAYS
-    names = " ".join(filter(None, (part for found in NAMES.findall(attributes) for part in found)))
-    return 0 if BOILERPLATE_NAMES.isdisjoint(names.lower().replace("_", "-").split()) else NAMED
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).lower().replace("_", "-").split()
+    if not FOREIGN_NAMES.isdisjoint(names):
+        return FOREIGN
+    return 0 if BOILERPLATE_NAMES.isdisjoint(names) else NAMED
 
 
 def parse(html: str) -> Element:
     """The element tree of a page, every element sealed."""
     root = Element("")
     stack = [root]
-    longest, around = 0, []  # marked article, with the elements around it
+    depths: dict[str, list[int]] = defaultdict(list)  # of the open elements, by tag
+    discarded = 0  # open elements that are boilerplate in any case
+    article = None  # the longest marked one
 
     def close_to(depth: int) -> None:
-        nonlocal longest, around
+        nonlocal article, discarded
         while len(stack) > depth:
             element = stack.pop()
+            depths[element.tag].pop()
             element.seal()
-            if element.tag in ARTICLE and element.size > longest:
-                path = [*stack, element]
-                if all(outer.boilerplate != ALWAYS for outer in path):
-                    longest, around = element.size, path
+            if element.tag in ARTICLE and not discarded and element.size > (article.size if article else 0):
+                article = element
+            discarded -= element.boilerplate == ALWAYS
 
     def innermost(tags: set[str] | frozenset[str]) -> int:
         """Depth of the innermost open element among ``tags``, 0 if none."""
-        return next((depth for depth in range(len(stack) - 1, 0, -1) if stack[depth].tag in tags), 0)
+        return max((depths[tag][-1] for tag in tags if depths[tag]), default=0)
 
     at = 0
     while match := TOKEN.search(html, at):
@@ -145,8 +174,9 @@ def parse(html: str) -> Element:
             if depth := innermost({tag}):
                 close_to(depth)
         elif tag in RAW:
-            end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
-            at = end.end() if end else len(html)
+            if not attributes.endswith("/") or tag not in ("svg", "annotation"):
+                end = RAW_ENDS[tag].search(html, at)
+                at = end.end() if end else len(html)
         elif tag in VOID:
             stack[-1].children.append("\n" if tag == "br" else Element(tag))
         else:
@@ -154,19 +184,33 @@ def parse(html: str) -> Element:
                 close_to(depth)
             elif tag in CLOSES and (depth := innermost(CLOSES[tag])) > innermost({"ul", "ol", "dl", "table", "select"}):
                 close_to(depth)
-            element = Element(tag, _boilerplate(tag, attributes))
+            element = Element(tag, _boilerplate(tag, attributes), stack[-1])
             stack[-1].children.append(element)
             if not attributes.endswith("/"):
+                depths[tag].append(len(stack))
                 stack.append(element)
+                discarded += element.boilerplate == ALWAYS
     if at < len(html):
         stack[-1].children.append(unescape(html[at:]))
     close_to(1)
     root.seal()
-    for element in around:
-        element.boilerplate = 0
+    if not article:
+        _keep_most(root)
+    while article:
+        article.boilerplate, article = 0, article.parent
     return root
 
 
+def _keep_most(root: Element) -> None:
+    """Unmark named boilerplate that holds most of the page's text."""
+    element = root
+    while element:
+        large = (c for c in element.children if isinstance(c, Element) and c.boilerplate <= NAMED and 2 * c.held > root.held)
+        element = next(large, None)
+        if element:
+            element.boilerplate = 0
+
+
 def _articles(element: Element) -> list[Element]:
     """Outermost marked articles in page order."""
     found, waiting = [], [element]
@@ -181,39 +225,18 @@ def _articles(element: Element) -> list[Element]:
     return found
 
 
-def _content(root: Element) -> tuple[list[Element], bool]:
-    """Where to look for text, and whether the page marked it."""
-    articles = _articles(root)
-    return (articles, True) if articles else ([root], False)
-
-
-def _own_prose(articles: list[Element]) -> int:
-    """Characters of the paragraphs and headings directly in marked articles."""
-    total, waiting = 0, list(articles)
-    while waiting:
-        for child in waiting.pop().children:
-            if isinstance(child, str):
-                total += len(child.strip())
-            elif child.tag in ARTICLE:
-                waiting.append(child)
-            elif child.tag in PROSE:
-                total += child.size
-    return total
-
-
-def template_candidates(root: Element) -> dict[int, bool]:
-    """Hashes of the elements that a site may repeat, and whether each is a box
-    beside longer paragraphs of a marked article."""
-    roots, marked = _content(root)
-    prose = _own_prose(roots) if marked else 0
-    found, waiting = {}, list(roots)
+def template_candidates(root: Element) -> set[int]:
+    """Hashes of the elements that a site may repeat."""
+    found: set[int] = set()
+    waiting = [(root, False)]
     while waiting:
-        element = waiting.pop()
+        element, marked = waiting.pop()
         if element.boilerplate or not element.children:
             continue
+        marked = marked or element.tag in ARTICLE
         if _may_repeat(element, marked):
-            found[element.hash] = element.size < prose
-        waiting += [child for child in element.children if isinstance(child, Element)]
+            found.add(element.hash)
+        waiting += [(child, marked) for child in element.children if isinstance(child, Element)]
     return found
 
 
@@ -223,96 +246,124 @@ def _may_repeat(element: Element, marked: bool) -> bool:
     return element.tag not in (PROSE if marked else INLINE | {"", "html", "body"})
 
 
-def main_text(root: Element, template: set[int]) -> str:
-    """Text outside boilerplate and template, one space between blocks."""
-    roots, marked = _content(root)
+def _remaining(element: Element, template: set[int], marked: bool) -> list[tuple[str | Element, bool]]:
+    """Children of an element that are neither boilerplate nor template, and whether each
+    stays with all it contains."""
+    EMPTY, REPEATED, OWN = range(3)
+
+    def kind(child: str | Element) -> int:
+        if isinstance(child, str):
+            return OWN if child.strip() else EMPTY
+        if child.boilerplate or child.hash in template and _may_repeat(child, marked):
+            return REPEATED
+        return OWN if child.size else EMPTY
+
+    kinds = list(map(kind, element.children))
+    if REPEATED not in kinds:
+        return [(child, False) for child in element.children]
+    # Nearest neighbours with text, on both sides of each child.
+    before = list(accumulate(kinds, lambda last, now: now or last, initial=EMPTY))
+    after = list(accumulate(reversed(kinds), lambda last, now: now or last, initial=EMPTY))[-2::-1]
+    left = []
+    for child, what, one, other in zip(element.children, kinds, before, after):
+        if what != REPEATED:
+            left.append((child, False))
+        elif not child.boilerplate and other == OWN and (child.tag in HEADINGS or child.tag in PASSAGES and one == OWN):
+            left.append((child, True))
+    return left
+
+
+def _text(roots: list[Element], template: set[int], with_articles: bool = True) -> str:
+    """Text of ``roots`` outside boilerplate and template, one space between blocks."""
     pieces: list[str] = []
-    waiting: list[str | Element] = list(reversed(roots))
+    waiting: list[tuple[str | Element, bool, bool]] = [(root, False, False) for root in reversed(roots)]
     while waiting:
-        node = waiting.pop()
+        node, marked, whole = waiting.pop()
         if isinstance(node, str):
             pieces.append(node)
-        elif not node.boilerplate and not (node.hash in template and _may_repeat(node, marked)):
-            if not marked and node.tag == "header":
+            continue
+        if node.tag in ARTICLE:
+            if not with_articles:
                 continue
-            if node.tag in INLINE:
-                waiting += reversed(node.children)
-            else:
-                pieces.append("\n")
-                waiting.append("\n")
-                waiting += reversed(node.children)
+            marked = True
+        if node.boilerplate or not marked and node.tag == "header":
+            continue
+        if node.tag not in INLINE:
+            pieces.append("\n")
+            waiting.append(("\n", marked, whole))
+        left = _remaining(node, set() if whole else template, marked)
+        waiting += [(child, marked, whole or stays) for child, stays in reversed(left)]
     return " ".join("".join(pieces).split())
 
 
+def main_text(root: Element, template: set[int]) -> str:
+    """Text of the marked articles, or of the whole page where they hold the smaller part."""
+    if articles := _articles(root):
+        text = _text(articles, template)
+        if len(text) >= len(_text([root], template, with_articles=False)):
+            return text
+    return _text([root], template)
+
+
 def host_of(url: Column) -> Column:
     """Lower-case host name of a URL; empty when there is none."""
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
 def _page_elements(pages: DataFrame) -> DataFrame:
-    """One row per page of ``pages`` (its host, its key, its HTML) without a
-    ``hash``, and one per element that its site may repeat; ``content`` is a hash
-    of the text of the page."""
+    """One row per element that the site of a page may repeat, for ``pages`` with host,
+    key and HTML; ``content`` is a hash of the text of the page."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows, contents, hashes, boxes = [], [], [], []
+            rows, contents, hashes = [], [], []
             for row, html in enumerate(batch.column(2).to_pylist()):
                 root = parse(html or "")
-                found = {None: False, **template_candidates(root)}
+                found = template_candidates(root)
                 content = xxh3_64_intdigest(main_text(root, set()).encode("utf-8", "replace")) - 2**63
                 rows += [row] * len(found)
                 contents += [content] * len(found)
-                hashes += found.keys()
-                boxes += found.values()
+                hashes += found
             places = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(places), batch.column(1).take(places),
-                    pa.array(contents, pa.int64()), pa.array(hashes, pa.int64()), pa.array(boxes, pa.bool_()),
+                    pa.array(contents, pa.int64()), pa.array(hashes, pa.int64()),
                 ],
-                names=["host", "page", "content", "hash", "box"],
+                names=["host", "page", "content", "hash"],
             )
 
-    return pages.mapInArrow(run, "host string, page long, content long, hash long, box boolean")
+    return pages.mapInArrow(run, "host string, page long, content long, hash long")
 
 
 def site_templates(elements: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """``host`` and ``hash`` of the elements that several texts of a host share."""
     # Equal texts are counted first, so that each has one vote.
-    texts = elements.groupBy("host", "hash", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("box").cast("long")).alias("boxes")
-    )
-    counts = texts.groupBy("host", "hash").agg(
-        F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n"), F.sum("boxes").alias("boxes")
-    ).where(F.col("n") >= min_pages)
-    hosts = counts.where("hash IS NULL").select("host", F.col("n").alias("pages"))
-    on_most = (F.col("boxes") >= min_pages) & (2 * F.col("boxes") > F.col("pages"))
-    shared = counts.where("hash IS NOT NULL").join(hosts, "host").where((F.col("texts") >= min_pages) | on_most)
-    return shared.select("host", "hash")
+    texts = elements.select("host", "hash", "content").distinct().groupBy("host", "hash")
+    return texts.agg(F.count("content").alias("texts")).where(F.col("texts") >= min_pages).select("host", "hash")
 
 
 def extract_main_text(
     pages: DataFrame, min_pages: int = MIN_PAGES, url_col: str = "url", html_col: str = "html", text_col: str = "main_text"
 ) -> DataFrame:
     """``pages`` without the HTML, with the main text as ``text_col``."""
-    keys = {"_host": host_of(F.col(url_col)), "_page": F.xxhash64(html_col)}
-    elements = materialize(_page_elements(pages.withColumns(keys).select(*keys, html_col)))
+    # Under one name, the columns of the input can't clash with those added here.
+    keyed = pages.select(F.struct("*").alias("row"), host_of(F.col(url_col)).alias("host"), F.xxhash64(html_col).alias("page"))
+    elements = materialize(_page_elements(keyed.select("host", "page", F.col("row")[html_col].alias("html"))))
     # No page gets more hashes than it has elements, however many its site repeats.
-    templates = (
-        elements.where("hash IS NOT NULL").join(site_templates(elements, min_pages), ["host", "hash"])
-        .groupBy(F.col("host").alias("_host"), F.col("page").alias("_page")).agg(F.collect_set("hash").alias("_template"))
-    )
-    rows = pages.withColumns(keys).join(templates.hint("shuffle_hash"), ["_host", "_page"], "left")
-    kept = [column for column in pages.columns if column != html_col]
+    templates = elements.join(site_templates(elements, min_pages), ["host", "hash"])
+    templates = templates.groupBy("host", "page").agg(F.collect_set("hash").alias("template"))
+    rows = keyed.join(templates.hint("shuffle_hash"), ["host", "page"], "left")
+    kept = [column for column in pages.columns if column not in (html_col, text_col)]
     schema = pages.select(*kept).schema.add(text_col, "string")
+    columns = [F.col("row")[column].alias(f"c{n}") for n, column in enumerate([*kept, html_col])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            *columns, html, template = batch.columns
+            *others, html, template = batch.columns
             texts = [
                 main_text(parse(page or ""), set(hashes or ())) for page, hashes in zip(html.to_pylist(), template.to_pylist())
             ]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], names=[*kept, text_col])
+            yield pa.RecordBatch.from_arrays([*others, pa.array(texts, pa.string())], names=[*kept, text_col])
 
-    return rows.select(*kept, html_col, "_template").mapInArrow(run, schema)
+    return rows.select(*columns, "template").mapInArrow(run, schema)

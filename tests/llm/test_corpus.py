@@ -206,16 +206,16 @@ def test_mixture_meets_targets(docs, empty):
 
 
 def test_main_text_drops_what_a_site_repeats(spark):
-    # Made-up pages: a promotion box on every page, and one text under several addresses.
+    # Made-up pages with a promotion box on every one.
     def page(i, body):
         return (i, f"http://Host.example/{i}", f"<html><head><title>t</title></head><body><nav><a>Home {i}</a></nav>{body}"
                    f"<footer>&copy; {i}</footer><script>var p='<p>';</script>")
 
     box = "<div><p>Read our magazine</p></div>"
-    rows = [page(i, f"<article><h1>A &amp; B</h1><p>Same  text<br>here.<p>More <b>bo</b>ld{box}</article>") for i in range(8)]
+    rows = [page(i, f"<article><h1>A &amp; B</h1><p>Same  text<br>here.<p>More <b>bo</b>ld {i}{box}</article>") for i in range(8)]
     rows += [(20, None, None), (21, "", ""), page(22, "<div>Alone <i>here</i></div><div class='user-comments'>No!</div>")]
     got = {r.page_id: r.main_text for r in pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got == {i: "A & B Same text here. More bold" for i in range(8)} | {20: "", 21: "", 22: "Alone here"}
+    assert got == {i: f"A & B Same text here. More bold {i}" for i in range(8)} | {20: "", 21: "", 22: "Alone here"}
 
 
 def main_texts(spark, bodies):
