@@ -105,3 +105,34 @@ def recent_match_history(
 
 def unresolved_handles(resolved: DataFrame) -> DataFrame:
     return resolved.where(F.col("puuid").isNull()).select("request_id", "handle")
+
+
+def tracked_player_report(resolved: DataFrame, account_lookups: DataFrame, games: DataFrame) -> DataFrame:
+    """Match results of every account that a requested handle resolves to.
+
+    ``resolved`` is as ``resolve_handles`` returns it, ``games`` has one row per player
+    and match.  Accounts without games have a row too."""
+    requests = resolved.where(F.col("puuid").isNotNull()).groupBy("puuid").agg(F.count("request_id").alias("requests"))
+    requests = materialize(requests)
+    played = games.join(requests.select(F.col("puuid").alias("player_id")), "player_id", "left_semi")
+    # Summed per champion first: the most played one and the totals come from the same few rows.
+    per_champion = played.groupBy("player_id", "champion_played").agg(
+        F.count("match_id").alias("games"), F.count(F.when(F.col("team_result") == "win", 1)).alias("wins"),
+        F.sum(F.col("kills") + F.col("assists")).alias("scored"), F.sum("deaths").alias("deaths"),
+        F.max("game_timestamp").alias("last_played"),
+    )
+    # The smallest of these is the most played champion, or the first by name of several.
+    order = F.when(F.col("champion_played").isNotNull(), F.struct(-F.col("games"), "champion_played"))
+    totals = per_champion.groupBy(F.col("player_id").alias("puuid")).agg(
+        F.sum("games").alias("games"), F.sum("wins").alias("wins"), F.sum("scored").alias("scored"),
+        F.sum("deaths").alias("deaths"), F.min(order)["champion_played"].alias("top_champion"),
+        F.max("last_played").alias("last_played"),
+    )
+    accounts = latest_accounts(account_lookups).select("puuid", "game_name", "tag_line")
+    report = requests.join(accounts, "puuid").join(totals, "puuid", "left")
+    return report.select(
+        "puuid", "game_name", "tag_line", "requests",
+        F.coalesce("games", F.lit(0)).alias("games"), F.coalesce("wins", F.lit(0)).alias("wins"),
+        (F.col("wins") * 100 / F.col("games")).alias("win_rate"),
+        (F.col("scored") / F.greatest("deaths", F.lit(1))).alias("kda"), "top_champion", "last_played",
+    )

@@ -74,6 +74,8 @@ def jobs() -> dict[str, Job]:
         "champion_pick_rates": players.champion_pick_rates,
         "champion_win_rates": players.champion_win_rates,
         "role_matchups": players.role_matchups,
+        "player_history": players.player_history,
+        "performance_anomalies": players.performance_anomalies,
         "top_players_by_kda": rankings.top_players_by_kda,
         "top_players_by_win_rate": rankings.top_players_by_win_rate,
         "top_players_by_avg_kda": rankings.top_players_by_avg_kda,
@@ -97,6 +99,7 @@ def jobs() -> dict[str, Job]:
         "vendor_box_scores": feeds.vendor_box_scores,
         "resolve_handles": lookups.resolve_handles,
         "handle_suggestions": lookups.handle_suggestions,
+        "tracked_player_report": lookups.tracked_player_report,
         "recent_match_history": lookups.recent_match_history,
         # serving, monitoring, checks and runs
         "serving_matches": serving.serving_matches,

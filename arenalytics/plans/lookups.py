@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arenalytics.operators import lookups as ops
 from arenalytics.operators import suggestions
+from arenalytics.operators.vendor import vendor_box_scores
+from arenalytics.session import fresh_dir, materialize
+from arenalytics.sources.sinks import write_dataset
 from arenalytics.sources.tables import ACCOUNT_LOOKUPS, HANDLE_REQUESTS, MATCH_INDEX, TOPIC_LOG, read_table
 
 
@@ -30,3 +33,11 @@ def handle_suggestions(spark: SparkSession, root: str, max_distance: int = 2, ma
     return suggestions.handle_suggestions(
         read_table(spark, root, HANDLE_REQUESTS), read_table(spark, root, ACCOUNT_LOOKUPS), max_distance, max_suggestions
     )
+
+
+def tracked_player_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Results of every account that users track, over all its vendor matches; requests without an account are written under ``out``."""
+    accounts = read_table(spark, root, ACCOUNT_LOOKUPS)
+    resolved = materialize(ops.resolve_handles(read_table(spark, root, HANDLE_REQUESTS), accounts))
+    write_dataset(ops.unresolved_handles(resolved), f"{out or fresh_dir(spark, 'tracked_players')}/unresolved_handles")
+    return ops.tracked_player_report(resolved, accounts, vendor_box_scores(read_table(spark, root, TOPIC_LOG)))

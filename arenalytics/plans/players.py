@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arenalytics.operators import dedup
+from arenalytics.operators import dedup, histories
 from arenalytics.operators import players as ops
 from arenalytics.operators.enrich import enrich_players
 from arenalytics.plans.matches import latest_match_rows
@@ -146,3 +146,13 @@ def champion_win_rates(spark: SparkSession, root: str, min_games: int = 1) -> Da
 def role_matchups(spark: SparkSession, root: str) -> DataFrame:
     """Win rate of each champion against its opponent in the same position, to prepare picks."""
     return ops.role_matchups(latest_game_rows(spark, root))
+
+
+def player_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of each player's team, role and activity, to see transfers and look up past dates."""
+    return histories.player_history(read_table(spark, root, PROFILE_FEED))
+
+
+def performance_anomalies(spark: SparkSession, root: str, threshold: float = 3.0) -> DataFrame:
+    """Box scores in which a player did far better or worse than in all earlier games."""
+    return histories.performance_anomalies(latest_game_rows(spark, root), threshold)
