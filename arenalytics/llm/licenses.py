@@ -6,7 +6,7 @@ window hashes of known license phrases and notices gives hits; a hit at word
 ``p - t``.  A phrase stands where one diagonal has all its votes.  A notice may
 have words added or left out, which moves the rest to a neighbouring diagonal,
 so neighbouring diagonals are merged and the notice is accepted when enough of
-its windows are there.  Hits are checked word by word, not by hash alone.
+its windows are there.  Two independent hashes, 96 bits together, must agree for a hit.
 
 Cases: a NULL or empty text has no words and no labels; repeated rows of one
 id give one result row; other columns are ignored.
@@ -14,6 +14,7 @@ id give one result row; other columns are ignored.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -68,17 +69,19 @@ def _template_windows(spark: SparkSession, templates: list[Template]) -> DataFra
     hashed = F.when(F.col("k") == PHRASE_WINDOW, _hash(F.col("expected"), 0, PHRASE_WINDOW)).otherwise(
         _hash(F.col("expected"), 0, NOTICE_WINDOW)
     )
-    return table.select("*", hashed.alias("gram"))
+    return table.select("*", hashed.alias("window")).select("*", "window.*").drop("window", "expected")
 
 
 def _hash(words: Column, start: Column | int, k: int) -> Column:
-    return F.xxhash64(F.lit(k), *[F.get(words, F.lit(start) + j) for j in range(k)])
+    """Two hashes of ``k`` words: one to find equal windows, one to confirm them."""
+    window = [F.get(words, F.lit(start) + j) for j in range(k)]
+    return F.struct(F.xxhash64(F.lit(k), *window).alias("gram"), F.hash(*window).alias("check"))
 
 
 def _windows(words: Column, n: Column, k: int) -> Column:
     """Hashes of all rolling windows of ``k`` words, in order."""
     starts = F.sequence(F.lit(0), n - k)
-    return F.when(n >= k, F.transform(starts, lambda i: _hash(words, i, k))).otherwise(F.array().cast("array<bigint>"))
+    return F.when(n >= k, F.transform(starts, lambda i: _hash(words, i, k))).otherwise(F.array().cast("array<struct<gram: bigint, check: int>>"))
 
 
 def scan_licenses(
@@ -93,31 +96,28 @@ def scan_licenses(
     spark = docs.sparkSession
     # An entry that every document hits keeps documents without a license, and
     # carries their word counts, through the same join and shuffle.
-    marker = 0
     known = _template_windows(spark, templates).unionByName(
-        spark.createDataFrame([(-1, None, False, 0, 1, 0, [], marker)],
-                              "template int, label string, base boolean, k int, n_windows int, t int, "
-                              "expected array<string>, gram long")
+        spark.createDataFrame([(-1, None, False, 0, 1, 0, 0, 0)],
+                              "template int, label string, base boolean, k int, n_windows int, t int, gram long, check int")
     )
-    words = F.expr(f"regexp_extract_all(lower(coalesce(`{text_col}`, '')), r'{WORD}', 0)")
+    marker = F.struct(F.lit(0).cast("long").alias("gram"), F.lit(0).alias("check"))
+    lower = F.translate(F.coalesce(text_col, F.lit("")), ascii_uppercase, ascii_lowercase)
+    words = F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
     texts = docs.select(F.col(id_col).alias("id"), words.alias("words")).withColumn("n_words", F.size("words"))
     n = F.col("n_words")
     grams = F.concat(
-        F.array(F.lit(marker).cast("long")),
+        F.array(marker),
         _windows(F.col("words"), n, PHRASE_WINDOW),
         _windows(F.col("words"), n, NOTICE_WINDOW),
     )
-    all_windows = texts.select("id", "n_words", "words", F.posexplode(grams).alias("at", "gram"))
-    hits = all_windows.join(F.broadcast(known), "gram")
+    # A row carries the hashes of its own few words, so a long document costs no more than its words.
+    all_windows = texts.select("id", "n_words", F.posexplode(grams).alias("at", "window")).select("id", "n_words", "at", "window.*")
+    hits = all_windows.join(F.broadcast(known), ["gram", "check"])
     p = F.when(F.col("k") == NOTICE_WINDOW, F.col("at") - 1 - F.greatest(n - PHRASE_WINDOW + 1, F.lit(0))).otherwise(
         F.col("at") - 1
     )
-    found = F.when(F.col("k") == 0, F.array().cast("array<string>")).otherwise(
-        F.slice("words", F.greatest(p + 1, F.lit(1)), F.col("k"))
-    )
     votes = (
         hits.withColumn("p", p)
-        .where(found == F.col("expected"))
         .select("id", "n_words", "template", "label", "base", "k", "n_windows", "t", "p", (F.col("p") - F.col("t")).alias("diagonal"))
         .repartition("id")
     )
