@@ -53,6 +53,7 @@ def jobs() -> dict[str, Job]:
         "patch_statistics": matches.patch_statistics,
         "tournament_standings": matches.tournament_standings,
         "team_ratings": matches.team_ratings,
+        "live_win_forecast": matches.live_win_forecast,
         "match_outcome_forecast": matches.match_outcome_forecast,
         "duration_percentiles": matches.duration_percentiles,
         # players and rankings

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arenalytics.operators import dedup, durations, forecasts, ratings
+from arenalytics.operators import dedup, durations, forecasts, live_forecasts, ratings
 from arenalytics.operators import matches as ops
 from arenalytics.operators.enrich import enrich_matches
 from arenalytics.session import fresh_dir
@@ -159,9 +159,15 @@ def team_ratings(spark: SparkSession, root: str) -> DataFrame:
     return ratings.team_ratings(latest_match_rows(spark, root))
 
 
-def match_outcome_forecast(
-    spark: SparkSession, root: str, cutoff: datetime = datetime(2024, 11, 1, tzinfo=timezone.utc)
-) -> DataFrame:
+FORECAST_START = datetime(2024, 11, 1, tzinfo=timezone.utc)
+
+
+def live_win_forecast(spark: SparkSession, root: str, cutoff: datetime = FORECAST_START) -> DataFrame:
+    """Chance of team 1 to win at every live snapshot of matches from ``cutoff`` on, learnt from earlier matches."""
+    return live_forecasts.live_win_forecast(read_table(spark, root, MATCH_FEED), cutoff)
+
+
+def match_outcome_forecast(spark: SparkSession, root: str, cutoff: datetime = FORECAST_START) -> DataFrame:
     """Chance of team 1 to win each match from ``cutoff`` on, learnt from earlier matches."""
     return forecasts.match_outcome_forecast(latest_match_rows(spark, root), cutoff)
 
