@@ -17,7 +17,8 @@ are sorted, and a suffix drops out once its rank is its own.
 
 Cases: NULL and empty texts have no lines and stay as they are; blank lines are
 skipped in comparisons and go with the run around them; repeated rows are copies,
-of which the first keeps its text; rows that share an id share one removal.
+of which the first keeps its text; rows that share an id share one removal; a row
+without an id keeps its text.
 """
 
 from __future__ import annotations
@@ -141,14 +142,19 @@ def remove_repeated_lines(
     removed_col: str = "n_removed_lines",
 ) -> DataFrame:
     """``docs`` with later copies of repeated line runs taken out of the text, and
-    the number of lines removed from each."""
+    the number of lines removed from each as ``removed_col``, unless ``docs`` has
+    a column of that name, which then stays as it is."""
     runs = repeated_runs(docs, min_words, id_col, text_col)
     # At most one entry per first line and one per last line of a run.
-    per_doc = runs.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("at", "span")).alias("_runs"))
-    joined = docs.join(per_doc.hint("shuffle_hash"), F.col(id_col) == F.col("_id"), "left").select(*docs.columns, "_runs")
-    names = [*docs.columns, removed_col]
+    per_doc = runs.groupBy("id").agg(F.collect_list(F.struct("at", "span")).alias("runs"))
+    # Under one name, the columns of the input can't clash with those added here.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"))
+    joined = rows.join(per_doc.hint("shuffle_hash"), "id", "left")
+    joined = joined.select(*[F.col(f"row.`{column}`").alias(f"c{n}") for n, column in enumerate(docs.columns)], "runs")
+    counted = removed_col.lower() not in map(str.lower, docs.columns)
+    names = [*docs.columns, *[removed_col] * counted]
     at = names.index(text_col)
-    schema = StructType([*docs.schema, StructField(removed_col, IntegerType())])
+    schema = StructType([*docs.schema, *[StructField(removed_col, IntegerType())] * counted])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -162,6 +168,6 @@ def remove_repeated_lines(
                 removed.append(count)
             columns = batch.columns[:-1]
             columns[at] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int32())], names=names)
+            yield pa.RecordBatch.from_arrays([*columns, *[pa.array(removed, pa.int32())] * counted], names=names)
 
     return joined.mapInArrow(run, schema)

@@ -9,13 +9,15 @@ A source with a high weight starts over when its documents run out, up to a
 fixed number of times.  The document being served at time 1 is cut there.
 
 Cases: NULL and empty texts hold no words and are never taken; a NULL source
-is a source of its own, ordered last; rows that repeat an id are one document;
-other columns are carried along whatever their names; an empty table gives an
-empty mix.
+is a source of its own, ordered last; rows with equal id, source and text are one
+document, with or without an id, and rows that share only the id are several; other
+columns are carried along whatever their names, those of one row for rows that
+are one document; an empty table gives an empty mix.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -67,6 +69,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, max_repea
     )
 
 
+def _identity(id_col: str, text_col: str, source_col: str) -> list[Column]:
+    """Two hashes that tell documents apart, also those that share an id or have none."""
+    return [F.xxhash64(id_col).alias("id_key"), F.xxhash64(id_col, source_col, text_col).alias("key")]
+
+
 def mixture_plan(
     docs: DataFrame,
     weights: Sequence[int] = WEIGHTS,
@@ -76,32 +83,40 @@ def mixture_plan(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """How much of each document the mix takes.
+    """How much of each document the mix takes, and where it stands there.
 
-    Returns ``id_col``, ``source``, ``size``, ``source_size``, ``target``,
-    ``before`` (words of the source queued ahead of it in each pass) and
-    ``taken``.  The shuffled order depends on ids and ``seed`` alone, so a rerun
-    gives the same mix.
+    Returns ``id_col``, ``id_key`` and ``key`` (see ``_identity``), ``source``, ``size``,
+    ``source_size``, ``target``, ``taken`` and ``places``: for every time that the
+    document is served, ``position`` (words of the mix ahead of it) and ``words``.
+    The shuffled order depends on contents and ``seed`` alone, so a rerun gives
+    the same mix.
     """
     sizes = docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), _word_count(F.col(text_col)).alias("size")
-    ).dropDuplicates(["id"])
+        F.col(id_col).alias("id"), *_identity(id_col, text_col, source_col),
+        F.col(source_col).alias("source"), _word_count(F.col(text_col)).alias("size"),
+    ).dropDuplicates(["id_key", "key"])
     sizes = materialize(sizes)
     targets = source_targets(sizes, weights, max_repeats)
-    queued = exclusive_prefix_sums(
-        sizes.withColumn("_turn", F.xxhash64("id", F.lit(seed))), [("_turn", True), ("id", True)], ["size"], ["source"]
+    unique = [("id_key", True), ("key", True)]
+    shuffled = sizes.withColumn("shuffled", F.xxhash64("id_key", "key", F.lit(seed)))
+    queued = exclusive_prefix_sums(shuffled, [("shuffled", True), *unique], ["size"], ["source"])
+    queued = null_safe_join(queued.drop("shuffled", "_total_size"), targets, ["source"])
+
+    passes = []
+    for turn in range(max_repeats):
+        ahead = F.col("source_size") * turn + F.col("_before_size")
+        words = F.least(F.round("target").cast("long") - ahead, F.col("size"))
+        passes.append(F.struct(words.alias("words"), ((ahead + words) / F.col("target")).alias("finish")))
+    # A document that is never served keeps one row, at the end of the queue.
+    served = queued.withColumn("served", F.explode_outer(F.filter(F.array(*passes), lambda one: one["words"] > 0)))
+    served = served.select(
+        "id", "id_key", "key", "source", "size", "source_size", "target",
+        F.coalesce("served.words", F.lit(0)).alias("words"), F.coalesce("served.finish", F.lit(math.inf)).alias("finish"),
     )
-    plan = null_safe_join(queued.drop("_turn", "_total_size"), targets, ["source"])
-    served = [
-        F.greatest(
-            F.least(F.round("target").cast("long") - F.col("source_size") * turn - F.col("_before_size"), F.col("size")),
-            F.lit(0),
-        )
-        for turn in range(max_repeats)
-    ]
-    return plan.select(
-        F.col("id").alias(id_col), "source", "size", "source_size", "target",
-        F.col("_before_size").alias("before"), sum(served[1:], served[0]).alias("taken"),
+    mix = exclusive_prefix_sums(served, [("finish", True), *unique], ["words"])
+    place = F.when(F.col("words") > 0, F.struct(F.col("_before_words").alias("position"), "words"))
+    return mix.groupBy(F.col("id").alias(id_col), "id_key", "key", "source", "size", "source_size", "target").agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_list(place)).alias("places")
     )
 
 
@@ -127,15 +142,11 @@ def mix_sources(
     so each output partition holds one stretch of the mix.
     """
     plan = mixture_plan(docs, weights, max_repeats, seed, id_col, text_col, source_col)
-    taken = plan.where(F.col("taken") > 0).select(
-        F.col(id_col).alias("_id"),
-        F.struct("size", "source_size", "target", "before", "taken").alias("_plan"),
-    )
-    rows = docs.dropDuplicates([id_col]).join(taken.hint("shuffle_hash"), F.col(id_col) == F.col("_id")).drop("_id")
-    copies = F.ceil(F.col("_plan.taken") / F.col("_plan.size")).cast("int")
-    rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-    words = F.least(F.col("_plan.taken") - F.col("_plan.size") * F.col("_copy"), F.col("_plan.size"))
-    served = F.col("_plan.source_size") * F.col("_copy") + F.col("_plan.before") + words
-    text = F.when(words < F.col("_plan.size"), _first_words(F.col(text_col), words)).otherwise(F.col(text_col))
-    mixed = rows.withColumns({"_finish": served / F.col("_plan.target"), text_col: text})
-    return mixed.orderBy("_finish", id_col).select(*docs.columns)
+    taken = plan.where(F.col("taken") > 0).select("id_key", "key", "size", "places")
+    # Under one name, the columns of the input can't clash with those added here.
+    rows = docs.select(F.struct("*").alias("row"), *_identity(id_col, text_col, source_col)).dropDuplicates(["id_key", "key"])
+    rows = rows.join(taken.hint("shuffle_hash"), ["id_key", "key"]).withColumn("place", F.explode("places"))
+    whole, words = F.col("row")[text_col], F.col("place.words")
+    text = F.when(words < F.col("size"), _first_words(whole, words)).otherwise(whole)
+    mixed = rows.select("row", text.alias("text"), F.col("place.position").alias("position")).orderBy("position")
+    return mixed.select(*[F.col("text" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns])

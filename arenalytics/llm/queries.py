@@ -42,7 +42,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Words that the weighted mix of all sources takes from every document."""
     plan = mixing.mixture_plan(read_table(spark, root, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return plan.select(
+        "doc_id", "size", "source_size", "target", "taken", "source",
+        F.get("places", F.lit(0))["position"].alias("position"),
+    )
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
