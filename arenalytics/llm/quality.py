@@ -4,7 +4,10 @@ The method measures how much of a document lies inside repeated text.  Rolling
 hashes of five to ten consecutive words find repeated n-grams; the characters
 of every word inside a later copy count as repeated, each once.  Repeated lines
 are measured the same way.  A document fails when, for some length, the share
-of repeated characters exceeds the limit for that length.
+of repeated characters exceeds the limit for that length.  The limits are those
+published for the MassiveText corpus (Rae et al., 2021).  A text may quote itself
+once: its longest repeated passage, and its longest repeated line, doesn't count
+if it is no longer than a sentence.
 
 Cases: a NULL or empty text has no words and fails; repeated rows are judged
 one by one; other columns pass through untouched whatever their names.
@@ -27,9 +30,10 @@ MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 
 # Largest share of characters inside repeated n-grams, by n-gram length, and
-# inside repeated lines.  A short text that quotes one sentence twice stays below.
-NGRAM_LIMITS = {5: 0.30, 6: 0.29, 7: 0.28, 8: 0.27, 9: 0.26, 10: 0.25}
-LINE_LIMIT = 0.30
+# inside repeated lines.
+NGRAM_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
+LINE_LIMIT = 0.20
+QUOTE_WORDS = 40  # words of a long sentence
 
 
 class Profile(NamedTuple):
@@ -40,7 +44,7 @@ class Profile(NamedTuple):
     n_symbols: int
     n_dup_lines: int
     n_repeat_words: int
-    dup_line_share: float
+    dup_line_share: float  # of characters, without a quoted line
     dup_ngram_excess: float  # largest share of repeated characters over its limit
     base_failed: bool
     kept: bool
@@ -70,18 +74,32 @@ def _covered(starts: np.ndarray, n: int, n_words: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
+def _repeated_chars(covered: np.ndarray, lengths: np.ndarray) -> int:
+    """Characters of the ``covered`` words, without the longest passage that may be a quotation."""
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], covered, [False]))))
+    starts, ends = edges[::2], edges[1::2]
+    before = np.concatenate(([0], np.cumsum(lengths)))
+    chars = before[ends] - before[starts]
+    return int(chars.sum() - chars[ends - starts <= QUOTE_WORDS].max(initial=0))
+
+
 def _repeated_lines(text: bytes) -> tuple[int, int]:
-    """Lines with a word that equal an earlier line: their number and characters."""
+    """Lines with a word that equal an earlier line: their number, and their
+    characters without the longest line that may be a quotation."""
     seen: set[bytes] = set()
-    count = chars = 0
+    count = chars = quoted = 0
     for line in text.split(b"\n"):
         if not line or line.isspace():
             continue
         if line in seen:
+            words = line.split()
+            size = len(b"".join(words).decode("utf-8", "replace"))
             count += 1
-            chars += len(b"".join(line.split()).decode("utf-8", "replace"))
+            chars += size
+            if len(words) <= QUOTE_WORDS:
+                quoted = max(quoted, size)
         seen.add(line)
-    return count, chars
+    return count, chars - quoted
 
 
 def profile(text: bytes) -> Profile:
@@ -105,7 +123,7 @@ def profile(text: bytes) -> Profile:
                 break
             if lengths is None:
                 lengths = np.fromiter((len(w.decode("utf-8", "replace")) for w in words), np.int64, n_words)
-            excess = max(excess, lengths[_covered(later, n, n_words)].sum() / word_chars / limit)
+            excess = max(excess, _repeated_chars(_covered(later, n, n_words), lengths) / word_chars / limit)
 
     line_share = dup_line_chars / word_chars if word_chars else 0.0
     base_failed = n_words < MIN_WORDS or 100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words

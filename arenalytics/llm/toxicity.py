@@ -23,6 +23,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +35,7 @@ from arenalytics.llm.text import slices, texts_of
 from arenalytics.session import materialize
 
 MAX_LABELLED = 20_000  # labelled documents to learn from
-MAX_FEATURES = 20_000
+MAX_FEATURES = 20_000  # of the classifier; those in most toxic documents come first
 MIN_TOXIC = 5  # labelled toxic documents that must hold a feature
 MIN_PRECISION = 0.6  # of a feature, with two clean documents added
 STEMS = (4, 5, 6)  # letters of word beginnings
@@ -44,7 +45,6 @@ LEET = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e",
 }
-MAX_DISGUISED = 40  # characters; longer mixtures of letters and digits are codes, not words
 EDGES = re.compile(r"^[^\w@$]+|[^\w@$]+$")
 SYMBOL_RUN = re.compile(r"^[@$]{2,}|[@$]{2,}$")
 LONG_RUN = re.compile(r"(.)\1\1+")
@@ -109,10 +109,12 @@ class Restorer:
 
     def decode(self, word: str) -> str:
         """The likeliest restored spelling of a word with gaps, as one word or several."""
-        best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+        # By last two letters, the least cost and its spelling as a chain of letters
+        # from the last to the first, so that a step costs the same in words of any length.
+        best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         for letters in self._lattice(word):
-            step: dict[tuple[int, int], tuple[float, str]] = {}
-            for (before, last), (cost, text) in best.items():
+            step: dict[tuple[int, int], tuple[float, tuple]] = {}
+            for (before, last), (cost, chain) in best.items():
                 for letter in letters:
                     if letter > "\x7f":  # the model counts its bytes
                         more = len(letter.encode("utf-8", "replace")) - 2
@@ -123,10 +125,17 @@ class Restorer:
                         state, total = (last, code), cost + self.cost[before][last][code]
                     else:
                         state, total = (before, last), cost
-                    if state not in step or (total, text + letter) < step[state]:
-                        step[state] = (total, text + letter)
+                    if state not in step or total < step[state][0]:
+                        step[state] = (total, (letter, chain) if letter else chain)
             best = step
-        return min((cost + self.cost[before][last][0], text) for (before, last), (cost, text) in best.items())[1]
+        _, chain = min(
+            ((cost + self.cost[before][last][0], chain) for (before, last), (cost, chain) in best.items()), key=itemgetter(0)
+        )
+        spelling = []
+        while chain:
+            letter, chain = chain
+            spelling.append(letter)
+        return "".join(reversed(spelling))
 
     def restore(self, word: str) -> str:
         """Lower-case word without punctuation around it, decoded if disguised,
@@ -136,9 +145,7 @@ class Restorer:
             return word
         if any(map(str.isalpha, word)) or LONG_RUN.search(word):
             parts = "".join(char if char.isalnum() or char in LEET else " " for char in word).split()
-            # Letters that are only repeated do not make a word long.
-            longest = max((len(LONG_RUN.sub(r"\1\1", part)) for part in parts), default=0)
-            if 0 < longest <= MAX_DISGUISED and not "".join(parts).isdigit():
+            if parts and not "".join(parts).isdigit():
                 return self.decode(" ".join(parts))
         return word
 
@@ -225,12 +232,13 @@ def _fit(rows: list[tuple[int, list[int]]], n_features: int, steps: int = 300) -
 
 def train(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    max_labelled: int = MAX_LABELLED,
+    max_labelled: int = MAX_LABELLED, max_features: int = MAX_FEATURES,
 ) -> Model | None:
     """Learn to tell toxic documents from ``labels`` (``id_col``, ``label_col``).
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of
     their ids, so the table of labels is small enough to send to every executor.
+    The classifier has at most ``max_features`` features, which bounds the model.
     """
     letters = letter_counts(docs, text_col)
     spark = docs.sparkSession
@@ -264,7 +272,7 @@ def train(
     telling = counts.where((F.col("feature") != "") & (precision >= MIN_PRECISION))
     features = {
         row.feature: number
-        for number, row in enumerate(telling.orderBy(F.desc("toxic"), "feature").limit(MAX_FEATURES).collect())
+        for number, row in enumerate(telling.orderBy(F.desc("toxic"), "feature").limit(max_features).collect())
     }
     if not features:
         return None

@@ -1,5 +1,6 @@
 """Corpus operators against plain versions, on small rows made up for the tests."""
 
+import itertools
 import os
 import random
 import re
@@ -316,3 +317,40 @@ def test_checksums_of_pieces(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     for row in packing.token_pieces(docs, path).withColumn("crc", F.crc32("token_ids")).collect():
         assert row.crc == zlib.crc32(row.token_ids)
+
+
+def test_a_quotation_is_no_repetition():
+    # Made-up texts: one sentence twice is a quotation; twice two sentences, or one three times apart, aren't.
+    rng = random.Random(6)
+    first, second, *parts = [" ".join(rng.sample(WORDS, 14)) for _ in range(7)]
+
+    def kept(*passages):
+        return quality.profile(" ".join(passages).encode()).kept
+
+    assert kept(*parts, first, parts[0])
+    assert not kept(parts[0], first, parts[1], first, parts[2], first, parts[3])
+    assert not kept(first, parts[0], second, parts[1], first, parts[2], second, parts[3])
+    assert kept("\n".join([first, *parts, first])) and not kept("\n".join([first, second, *parts, first, parts[4], second]))
+    long = " ".join(rng.choice(WORDS) + str(n) for n in range(quality.QUOTE_WORDS + 1))
+    assert not kept(long, *parts, long)
+
+
+def test_restored_spelling_is_the_likeliest():
+    rng = np.random.default_rng(1)
+    restorer = toxicity.Restorer(rng.integers(0, 50, (toxicity.SIZE,) * 3))
+
+    def cost(spelling):
+        codes = [0, 0, *(ord(c) - 96 if c != " " else 0 for c in spelling), 0]
+        return sum(restorer.cost[a][b][c] for a, b, c in zip(codes, codes[1:], codes[2:]))
+
+    for word in ["1d10t", "s t u p 1 d", "l00000ser", "6|8", "a b8 1", "xx1yyyy0"]:
+        spellings = {"".join(choice) for choice in itertools.product(*restorer._lattice(word))}
+        assert restorer.decode(word) == min(spellings, key=cost), word
+
+
+def test_words_of_any_length_are_restored():
+    counts = np.zeros((toxicity.SIZE,) * 3)
+    for word in ("idiot", "idiotidiot"):  # a made-up model that knows one mild insult
+        codes = [0, 0, *(ord(c) - 96 for c in word), 0]
+        np.add.at(counts, (codes[:-2], codes[1:-1], codes[2:]), 1000)
+    assert toxicity.Restorer(counts).restore("1d10t" * 20_000) == "idiot" * 20_000
