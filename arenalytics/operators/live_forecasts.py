@@ -14,7 +14,6 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,19 +51,20 @@ def live_win_forecast(match_feed: DataFrame, cutoff: datetime) -> DataFrame:
     inputs = _leads()
     columns = ["match_id", "partition", "offset", "match_duration", "started_at"]
     snapshots = materialize(live_snapshots(match_feed).select(*columns, *[value.alias(name) for name, value in inputs.items()]))
-    assembled = VectorAssembler(inputCols=list(inputs), outputCol="inputs").transform(snapshots)
 
     one, two = F.col("winner_id") == F.col("team_1_id"), F.col("winner_id") == F.col("team_2_id")
     ended = (F.col("status") == "finished") & (F.col("started_at") < start) & (F.col("finished_at") < start)
     winners = latest_matches(match_feed).where(ended & (one | two)).select("match_id", F.coalesce(one, F.lit(False)).cast("double").alias("won"))
-    known = materialize(assembled.join(winners, "match_id").select("inputs", "won"))
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="inputs")
+    known = materialize(assembler.transform(snapshots.join(winners, "match_id")).select("inputs", "won"))
 
-    coming = assembled.where(F.col("started_at") >= start)
     if known.select("won").distinct().count() < 2:
         chance = F.lit(0.5)
     else:
         learner = LogisticRegression(featuresCol="inputs", labelCol="won", fitIntercept=False, regParam=REGULARISATION)
-        coming = learner.fit(known).transform(coming)
-        chance = vector_to_array("probability")[1]
+        # The model's own transform sends the session along to the tasks, which fails once any job has observed row counts.
+        weights = learner.fit(known).coefficients.toArray().tolist()
+        chance = 1 / (1 + F.exp(-sum(weight * F.col(name) for name, weight in zip(inputs, weights))))
     chance = F.least(F.greatest(chance, F.lit(LEAST_CHANCE)), F.lit(1 - LEAST_CHANCE))
+    coming = snapshots.where(F.col("started_at") >= start)
     return coming.select("match_id", "partition", "offset", "match_duration", chance.alias("team_1_win_probability"))

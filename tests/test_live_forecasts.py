@@ -4,6 +4,7 @@ import math
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from arenalytics.operators import dedup
@@ -62,3 +63,10 @@ def test_swapped_teams_get_the_opposite_chance(feed, got):
 def test_without_history_every_match_is_open(feed):
     start = datetime(2020, 1, 1, tzinfo=timezone.utc)
     assert {r[0] for r in live_win_forecast(feed, start).select("team_1_win_probability").distinct().collect()} == {0.5}
+
+
+def test_forecasts_in_a_session_that_has_counted_rows(spark, feed, got):
+    counted = Observation()
+    spark.range(3).observe(counted, F.count("id").alias("rows")).collect()
+    assert counted.get == {"rows": 3}
+    assert close(chances(live_win_forecast(feed, CUTOFF)), got)
